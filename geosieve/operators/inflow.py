@@ -43,7 +43,7 @@ def _key_date_text() -> Column:
 
 def _key_date() -> Column:
     text = _key_date_text()
-    return F.when(text.rlike(_KEY_DATE), F.try_to_date(text, F.lit("yyyy/MM/dd")))
+    return F.when(text.rlike(_KEY_DATE), F.try_to_date(text, "yyyy/MM/dd"))
 
 
 def _in_window(c: Column, cfg: InflowConfig) -> Column:

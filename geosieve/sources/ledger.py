@@ -16,7 +16,7 @@ _DATE_TEXT = r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def _parsed_date(c):
-    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(c, F.lit(LEDGER_DATE_FORMAT)))
+    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(c, LEDGER_DATE_FORMAT))
 
 
 def _parsed_bigint(c):

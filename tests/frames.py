@@ -13,12 +13,17 @@ import pandas as pd
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
-    if isinstance(v, Decimal):
-        return round(float(v), digits)
+        if v == 0.0:
+            return 0.0
+        # Compare to ``digits`` decimals, but never finer than 11 significant digits, so
+        # summation-order noise in large values does not count as a difference.
+        magnitude = math.floor(math.log10(abs(v)))
+        return round(v, min(digits, 10 - magnitude))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, _dt.datetime):
