@@ -412,3 +412,38 @@ def ledger_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _listing(spark, data_dir), _registry(spark, data_dir), BACKFILL_FIRST_AS_OF, BACKFILL_LAST_AS_OF, base
     )
     return history.select("delivery_date", "vendor_id", "total_files", "total_size")
+
+
+# ---- streaming -------------------------------------------------------------------------------
+def stream_flag_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the report table as a stream until every file is processed; returns the table."""
+    from geosieve.sources.versioned import new_version
+    from geosieve.streaming import flags as stream_flags
+
+    run = new_version(work_path(spark, "stream_flag_pings"))
+    q = stream_flags.start(spark, tables.table_path(data_dir, "pings"), _cells(spark, data_dir), f"{run}/store",
+                           f"{run}/checkpoint")
+    q.awaitTermination()
+    return stream_flags.flagged_table(spark, f"{run}/store")
+
+
+def stream_gate_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geosieve.sources.versioned import new_version
+    from geosieve.streaming import counts
+
+    run = new_version(work_path(spark, "stream_gate_rejections"))
+    q = counts.start_gate_rejections(spark, tables.table_path(data_dir, "pings"), f"{run}/store", f"{run}/checkpoint")
+    q.awaitTermination()
+    return counts.gate_rejections_table(spark, f"{run}/store")
+
+
+def stream_inflow_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geosieve.sources.versioned import new_version
+    from geosieve.streaming import counts
+
+    run = new_version(work_path(spark, "stream_inflow_ledger"))
+    registry = _registry(spark, data_dir)
+    q = counts.start_inflow_ledger(spark, tables.table_path(data_dir, "listing"), registry, f"{run}/store",
+                                   f"{run}/checkpoint")
+    q.awaitTermination()
+    return counts.inflow_ledger_table(spark, f"{run}/store", registry)

@@ -53,7 +53,13 @@ def _in_window(c: Column, cfg: InflowConfig) -> Column:
 def attribute_deliveries(listing: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW,
                          with_upload: bool = False) -> DataFrame:
     """Objects assigned to a vendor and a calendar day from ``prefix + YYYY/MM/DD`` in the key."""
-    objs = _registered(distinct_objects(listing), registry)
+    return attribute_objects(distinct_objects(listing), registry, cfg, with_upload)
+
+
+def attribute_objects(objects: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW,
+                      with_upload: bool = False) -> DataFrame:
+    """:func:`attribute_deliveries` for objects that are already distinct by (bucket, key)."""
+    objs = _registered(objects, registry)
     objs = objs.where(F.col("key").startswith(F.col("prefix"))).withColumn("delivery_date", _key_date())
     objs = objs.where(_in_window(F.col("delivery_date"), cfg))
     cols = ["bucket", "key", "size_bytes", "vendor_id", "delivery_date"]

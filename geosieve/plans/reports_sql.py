@@ -197,6 +197,5 @@ SELECT r.request_id, coalesce(regexp_full_match(lower(r.id_input), '{UUID_V4_BOD
 FROM req r JOIN clean c ON c.id = lower(r.id_input)
 """
 
-REFRESH_DEVICE_FLAGS_SQL = FLAG_CHAIN + f"SELECT {FLAGGED_COLUMNS} FROM flagged"
-STREAM_FLAG_PINGS_SQL = REFRESH_DEVICE_FLAGS_SQL
+STREAM_FLAG_PINGS_SQL = FLAG_CHAIN + f"SELECT {FLAGGED_COLUMNS} FROM flagged"
 STREAM_GATE_REJECTIONS_SQL = GATE_REJECTIONS_SQL
