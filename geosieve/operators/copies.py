@@ -19,20 +19,39 @@ def collapse_copies(df: DataFrame, weight: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def expand_copies(df: DataFrame, weight: str = "copies", chunk: int = SCALE.copies_chunk) -> DataFrame:
-    """Turn weighted rows back into ``weight`` identical rows each (weights < 1 vanish).
+def spread_copies(df: DataFrame, weight: str = "copies", chunk: int = SCALE.copies_chunk) -> DataFrame:
+    """Expand every weighted row of ``df`` into ``weight`` rows, spreading heavy rows over tasks.
 
-    Rows of weight 1 pass straight through. Heavier rows are cut into pieces of at most
-    ``chunk`` rows, the pieces are hash-distributed over the shuffle partitions, and only
-    then exploded, so a huge group is written by many tasks and no array exceeds ``chunk``.
+    Rows are cut into pieces of at most ``chunk`` rows, the pieces are hash-distributed over
+    the shuffle partitions, and only then exploded. Meant for the (usually small) share of
+    rows that stand for several identical reports.
     """
     w = F.col(weight)
     cols = [c for c in df.columns if c != weight]
-    single = df.where(w == 1).select(*cols)
-    pieces = df.where(w > 1).select(
+    pieces = df.where(w > 0).select(
         *cols, w.alias("_w"), F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(w / F.lit(chunk)) - 1)).alias("_piece")
     )
     pieces = pieces.withColumn("_n", F.least(F.lit(chunk).cast("long"), F.col("_w") - F.col("_piece") * chunk))
     spread = pieces.repartition(*cols, "_piece")
-    many = spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i")).select(*cols)
-    return single.unionByName(many)
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i")).select(*cols)
+
+
+def expand_copies(df: DataFrame, weight: str = "copies", chunk: int = SCALE.copies_chunk,
+                  in_place: bool = False) -> DataFrame:
+    """Turn weighted rows back into ``weight`` identical rows each (weights < 1 vanish).
+
+    By default rows of weight 1 pass straight through and heavier rows go through
+    :func:`spread_copies`. With ``in_place`` every row is expanded where it is, in nested
+    chunks of at most ``chunk`` rows (bounded memory, no shuffle, no second pass over
+    ``df``), for outputs where repeated rows are rare.
+    """
+    w = F.col(weight)
+    cols = [c for c in df.columns if c != weight]
+    if in_place:
+        pieces = df.where(w > 0).select(
+            *cols, w.alias("_w"), F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(w / F.lit(chunk)) - 1)).alias("_piece")
+        )
+        n = F.least(F.lit(chunk).cast("long"), F.col("_w") - F.col("_piece") * chunk)
+        return pieces.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), n)).alias("_i")).select(*cols)
+    single = df.where(w == 1).select(*cols)
+    return single.unionByName(spread_copies(df.where(w > 1), weight, chunk))

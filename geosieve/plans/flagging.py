@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from geosieve import schemas
 from geosieve.config import FLAGS, GATE, FlagConfig, GateConfig
 from geosieve.operators.broadcast import broadcast_if_small
-from geosieve.operators.copies import collapse_copies, expand_copies
+from geosieve.operators.copies import collapse_copies, expand_copies, spread_copies
 from geosieve.operators.gate import normalize_pings, select_devices
 from geosieve.operators.minutes import (
     INGEST_ORDER,
@@ -99,8 +99,13 @@ class FlagPlan:
         return device_timeline(self.minutes, self.cfg)
 
     # ---- report level ---------------------------------------------------------------------
+    @cached_property
+    def _cell_set(self) -> DataFrame:
+        """Distinct cluster cells, marked for broadcast when their count is small."""
+        return broadcast_if_small(self.cells.select(F.col("specific_geo").alias("_cell")).distinct())
+
     def _stacked(self, rows: DataFrame) -> DataFrame:
-        cells = broadcast_if_small(self.cells.select(F.col("specific_geo").alias("_cell")).distinct())
+        cells = self._cell_set
         marked = rows.join(cells, rows["geo"] == cells["_cell"], "left")
         return marked.withColumn("is_stacked", F.when(F.col("_cell").isNotNull(), 1).otherwise(0)).drop("_cell")
 
@@ -171,7 +176,7 @@ class FlagPlan:
     def detail(self) -> DataFrame:
         """Every flag and intermediate value, one row per gated report."""
         single = self._detail(self.weighted.where(F.col("copies") == 1), split_head=False).drop("copies")
-        multi = expand_copies(self._detail(self.weighted.where(F.col("copies") > 1), split_head=True))
+        multi = spread_copies(self._detail(self.weighted.where(F.col("copies") > 1), split_head=True))
         return single.unionByName(multi)
 
     # ---- outputs --------------------------------------------------------------------------
@@ -187,51 +192,46 @@ class FlagPlan:
     def clean_weighted(self) -> DataFrame:
         """Clean reports (no flag set) with the previous clean report's canonical position.
 
-        Dated clean reports number at most one per device-minute, so the per-device ``lag``
-        runs over a bounded timeline. Undated clean reports all share their minute's position;
-        only the first of them (in report order) follows the last dated clean report.
+        One window per device in report order over the distinct clean reports. A device has
+        at most one dated clean report per minute (a later report of the minute is a dupe),
+        so the window's size is bounded by the device's minutes plus its undated clean
+        reports. Where one row stands for several identical undated reports, the first copy
+        follows the previous row and the others follow the first (same position).
         """
         ok = self.detail_weighted.where(_all_zero(FLAGS_OUT))
         ok = ok.select(*FLAGGED_OUT, "latitude", "longitude", "ping_id", "geo", "copies")
-        dated = ok.where(F.col("datetime").isNotNull())
-        by_device = Window.partitionBy("id").orderBy("datetime")
-        dated_out = dated.withColumns(
+        order = [F.col("datetime").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in MINUTE_ORDER]
+        by_device = Window.partitionBy("id").orderBy(*order)
+        ok = ok.withColumns(
             {
-                "prev_latitude": F.lag("main_latitude").over(by_device),
-                "prev_longitude": F.lag("main_longitude").over(by_device),
+                "_prev_lat": F.lag("main_latitude").over(by_device),
+                "_prev_lon": F.lag("main_longitude").over(by_device),
             }
         )
-        last_dated = dated.groupBy("id").agg(
-            F.max_by(F.struct("main_latitude", "main_longitude"), "datetime").alias("_last")
-        )
-        undated = ok.where(F.col("datetime").isNull())
-        first_undated = undated.groupBy("id").agg(F.min(nulls_last_struct(MINUTE_ORDER)).alias("_first"))
-        u = undated.join(first_undated, "id").join(last_dated, "id", "left")
-        is_first = None
-        for c in MINUTE_ORDER:
-            t = _same(c, f"_first.{c}")
-            is_first = t if is_first is None else is_first & t
         parts = F.when(
-            is_first,
+            F.col("copies") > 1,
             F.array(
                 F.struct(F.lit(1).cast("long").alias("w"), F.lit(True).alias("h")),
                 F.struct((F.col("copies") - 1).alias("w"), F.lit(False).alias("h")),
             ),
-        ).otherwise(F.array(F.struct(F.col("copies").alias("w"), F.lit(False).alias("h"))))
-        u = u.withColumn("_part", F.explode(parts)).where(F.col("_part.w") > 0)
-        u = u.withColumns(
+        ).otherwise(F.array(F.struct(F.col("copies").alias("w"), F.lit(True).alias("h"))))
+        ok = ok.withColumn("_part", F.explode(parts))
+        ok = ok.withColumns(
             {
                 "copies": F.col("_part.w"),
-                "prev_latitude": F.when(F.col("_part.h"), F.col("_last.main_latitude")).otherwise(F.col("main_latitude")),
-                "prev_longitude": F.when(F.col("_part.h"), F.col("_last.main_longitude")).otherwise(F.col("main_longitude")),
+                "prev_latitude": F.when(F.col("_part.h"), F.col("_prev_lat")).otherwise(F.col("main_latitude")),
+                "prev_longitude": F.when(F.col("_part.h"), F.col("_prev_lon")).otherwise(F.col("main_longitude")),
             }
         )
-        keep = [*CLEAN_OUT, "copies"]
-        return dated_out.select(*keep).unionByName(u.select(*keep))
+        return ok.select(*CLEAN_OUT, "copies")
 
     def clean(self) -> DataFrame:
-        """Each device's clean track, one row per clean report."""
-        return expand_copies(self.clean_weighted).select(*CLEAN_OUT)
+        """Each device's clean track, one row per clean report.
+
+        Only undated clean reports can repeat (a dated repeat is a dupe), so the expansion of
+        weighted rows happens in place, in chunks, without another shuffle.
+        """
+        return expand_copies(self.clean_weighted, in_place=True).select(*CLEAN_OUT)
 
     # ---- ranks (diagnostic views) ---------------------------------------------------------
     def ranked(self) -> DataFrame:
