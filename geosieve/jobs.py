@@ -293,7 +293,7 @@ def clean_requested_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.mode("errorifexists")
         .partitionBy("request_id")
         .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(new_version(work_path(spark, "requested_tracks_csv")))
     )
     return stored.select("request_id", "id_valid", *CLEAN_OUT)

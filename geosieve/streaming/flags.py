@@ -53,7 +53,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
     if not buckets:
         return
-    history = spark.read.parquet(*stored).where(F.col("_bucket").isin(buckets)).drop("_bucket")
+    history = None
+    for path in stored:
+        part = spark.read.option("basePath", path).parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket")
+        history = part if history is None else history.unionByName(part)
     plan = FlagPlan(history, cells, devices=touched.select(F.col("id").alias("id_input")))
     keyed_merge(spark, f"{store}/flagged", plan.flagged(), ["id"], replaced=touched.select("id"))
 
