@@ -42,7 +42,9 @@ def test_clean_csv_round_trip(spark, data_root):
     write_clean_csv(clean, out)
     write_clean_csv(clean, out)
     back = read_clean_csv(spark, out)
-    norm = lambda df: df.withColumn("country", F.coalesce("country", F.lit("")))
+    def norm(df):
+        return df.withColumn("country", F.coalesce("country", F.lit("")))
+
     assert spark_rows(norm(back)) == spark_rows(norm(clean))
 
 
