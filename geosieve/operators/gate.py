@@ -45,8 +45,14 @@ def passes_gate(cfg: GateConfig = GATE) -> Column:
 
 
 def quality_gate(pings: DataFrame, cfg: GateConfig = GATE) -> DataFrame:
-    """Reports that pass all quality tests; repeats kept, columns unchanged."""
-    return pings.where(passes_gate(cfg))
+    """Reports that pass all quality tests; repeats kept, columns unchanged.
+
+    The tests are applied as separate conjuncts (a null test drops the row, as in SQL), so
+    the accuracy and device-id tests are pushed into the Parquet scan.
+    """
+    for test in gate_tests(cfg).values():
+        pings = pings.where(test)
+    return pings
 
 
 def gate_rejections(pings: DataFrame, cfg: GateConfig = GATE) -> DataFrame:
@@ -132,7 +138,10 @@ def select_devices(pings: DataFrame, device_ids: Iterable[str] | DataFrame) -> D
     repeated requests.
     """
     if isinstance(device_ids, DataFrame):
+        from geosieve.operators.broadcast import broadcast_if_small
+
         wanted = device_ids.select(F.lower("id_input").alias("_wanted")).where("_wanted is not null").distinct()
+        wanted = broadcast_if_small(wanted)
         return pings.join(wanted, F.lower(pings["idfa"]) == wanted["_wanted"], "left_semi")
     ids = sorted({i.lower() for i in device_ids if i is not None})
     if not ids:
