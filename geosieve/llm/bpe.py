@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from geosieve.llm.memo import Memo
 
-#: Distinct words, and matches of the split pattern within them, that a worker remembers with
-#: their ids.
-WORDS_KEPT = 500_000
+#: Distinct words, and parts of words at which the split pattern matches, that a worker remembers
+#: with their ids.
+WORDS_KEPT = 900_000
 #: Pairs of tokens a worker remembers as possible neighbours or not.
 NEIGHBOURS_KEPT = 300_000
 #: Longer words are encoded by the sliding buffer and not remembered.
@@ -93,7 +93,6 @@ class BpeCodec:
         self.longest = max(map(len, self.ids))
         self.neighbours = Memo(NEIGHBOURS_KEPT)
         self.words = Memo(WORDS_KEPT)
-        self.parts = Memo(WORDS_KEPT)
 
     def merged(self, symbols: list[str]) -> list[str]:
         """``symbols`` after all merges, lowest rank first and from left to right."""
@@ -171,13 +170,13 @@ class BpeCodec:
 
     def encode_part(self, part: str) -> bytes:
         """Ids, as little-endian 32-bit numbers, of one match of the split pattern."""
-        found = self.parts.get(part)
+        found = self.words.get(part)
         if found is None:
             text = part if part.isascii() and part.isprintable() else part.encode("utf-8", "replace").decode("latin-1").translate(self.alphabet)
             tokens = self.tokens(text, self.suffix) if len(part) <= LONGEST_WORD_KEPT else self.stream(text)
             found = np.fromiter(map(self.ids.__getitem__, tokens), "<i4").tobytes()
             if len(part) <= LONGEST_WORD_KEPT:
-                self.parts[part] = found
+                self.words[part] = found
         return found
 
     def encode_word(self, word: str) -> bytes:
