@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, packing, token_counts
+from geosieve.llm import bpe, packing, simhash, token_counts
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
@@ -58,3 +58,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
     vocabulary = packing.load_vocabulary(docs, _vocabulary("byte_bpe_50k.json", tokenizers))
     pieces = docs.select("doc_id", F.inline(packing.token_pieces(F.col("text"), vocabulary, SEQUENCE_TOKENS)))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(_documents(spark, data_dir), "doc_id", "text")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
