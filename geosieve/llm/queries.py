@@ -9,14 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, packing, simhash, token_counts
+from geosieve.llm import bpe, language, packing, quality_model, simhash, token_counts
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
 SEQUENCE_TOKENS, CONTEXT_TOKENS = 2048, 4096
+#: Documents with at least this probability of being good are kept.
+GOOD = 0.7
+
+
+def held_out() -> Column:
+    """A quarter of all documents, by a checksum of the id, that is never learned from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -64,3 +71,25 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(_documents(spark, data_dir), "doc_id", "text")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def quality_of(docs: DataFrame, labels: DataFrame) -> Column:
+    """The quality score of ``docs``, learned from the labels that aren't held out."""
+    trusted = labels.where((F.col("quality") == 1) & ~held_out())
+    excluded = labels.where((F.col("quality") == 0) | F.col("quality").isNull() | held_out())
+    return quality_model.score(F.col("text"), quality_model.learn(docs, "doc_id", "text", trusted, excluded))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good text."""
+    docs = _documents(spark, data_dir)
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_of(docs, spark.read.parquet(table_path(data_dir, "labels"))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, told from its text."""
+    docs = _documents(spark, data_dir, "text", "lang")
+    model = language.learn(docs.where(~held_out()), "doc_id", "text", "lang")
+    found = docs.select("doc_id", held_out().alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
