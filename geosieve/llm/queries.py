@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, language, packing, quality_model, simhash, token_counts
+from geosieve.llm import bpe, language, packing, quality_model, quality_rules, simhash, token_counts
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
@@ -93,3 +93,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn(docs.where(~held_out()), "doc_id", "text", "lang")
     found = docs.select("doc_id", held_out().alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and distances from ordinary language, and whether it is kept."""
+    docs = _documents(spark, data_dir, "text", "lang")
+    judged = quality_rules.judge(docs.drop("lang"), "text", quality_rules.references(docs, "text", "lang"))
+    return judged.drop("text")
