@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, language, packing, quality_model, quality_rules, simhash, token_counts
+from geosieve.llm import bpe, language, packing, quality_model, quality_rules, simhash, token_counts, url_filter
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
@@ -20,6 +20,9 @@ SEQUENCE_TOKENS, CONTEXT_TOKENS = 2048, 4096
 #: Documents with at least this probability of being good are kept.
 GOOD = 0.7
 
+#: Hosts and paths whose pages are wanted or not, whatever the rest of their site is like.
+URL_RULES = ["allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/"]
+
 
 def held_out() -> Column:
     """A quarter of all documents, by a checksum of the id, that is never learned from."""
@@ -100,3 +103,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "text", "lang")
     judged = quality_rules.judge(docs.drop("lang"), "text", quality_rules.references(docs, "text", "lang"))
     return judged.drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it, and whether to keep the page."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
+    judged = url_filter.judge(pages, "url", [url_filter.Rule.parse(line) for line in URL_RULES])
+    return judged.select("page_id", "host", "path", "rule", "verdict", "unwanted_share")
