@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, language, packing, quality_model, quality_rules, simhash, token_counts, url_filter
+from geosieve.llm import bpe, language, packing, pii, quality_model, quality_rules, simhash, token_counts, url_filter
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
@@ -110,3 +110,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url")
     judged = url_filter.judge(pages, "url", [url_filter.Rule.parse(line) for line in URL_RULES])
     return judged.select("page_id", "host", "path", "rule", "verdict", "unwanted_share")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts, and all spans as text."""
+    docs = _documents(spark, data_dir)
+    found = docs.select("doc_id", pii.find(F.col("text"), pii.learn(docs, "text")).alias("found"))
+    place = lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    base = F.filter("found", lambda span: span["base"])
+    counts = {f"n_{kind.name}": F.size(F.filter(base, lambda span: span["kind"] == kind.name)).cast("bigint") for kind in pii.KINDS if kind.base}
+    return found.select(
+        "doc_id",
+        *[count.alias(name) for name, count in counts.items()],
+        F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("found", place), ",").alias("spans"),
+    )
