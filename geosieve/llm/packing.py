@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from geosieve.llm.bpe import byte_alphabet
 from geosieve.llm.memo import Memo
+from geosieve.llm.rows import unwrapped, wrapped
 from geosieve.session import checkpoint_root
 
 #: How byte-level vocabularies of this kind split text before merging.
@@ -209,12 +210,13 @@ def evolved(lengths: list[int], capacity: int, seeds: list[list[int]], search: S
 def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFrame:
     """``pieces`` with the columns ``sequence_id`` and ``offset``, its place in that sequence.
 
-    ``pieces`` has a column ``length`` of 1 to ``capacity``; other columns are kept. Pieces as
+    ``pieces`` has a column ``length`` of 1 to ``capacity``; other columns are kept, unless they
+    have the name of an added one. Pieces as
     long as a sequence need no search.
     """
     spark = pieces.sparkSession
     checkpoint_root(spark)
-    stored = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).checkpoint()
+    stored = wrapped(pieces, key=F.monotonically_increasing_id()).checkpoint()
     length = F.col("row.length")
     full = stored.where(length >= capacity).select("row", F.col("key").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     parts = stored.where(length < capacity)
@@ -252,4 +254,4 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
         (-1 - F.col("shard") * search.shard_rows * 4 - F.col("bin")).alias("sequence_id"),
         F.coalesce(F.sum("size").over(before), F.lit(0)).cast("bigint").alias("offset"),
     )
-    return full.unionByName(parts.join(placed, "key").select("row", "sequence_id", "offset")).select("row.*", "sequence_id", "offset")
+    return unwrapped(full.unionByName(parts.join(placed, "key").select("row", "sequence_id", "offset")), ["sequence_id", "offset"])

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geosieve.llm.rows import unwrapped, wrapped
+
 #: Frequent function words that tell ordinary text of each language.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it on was with be as by are this at or from an have not you which",
@@ -28,6 +30,8 @@ COMMON_WORDS = {
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = r"#*$%&|<>"
 WINDOW = 8
+#: Columns that :func:`judge` adds.
+ADDED = "n_words word_chars n_symbols n_dup_lines n_repeat_words character_distance word_distance base_failed kept".split()
 #: Character classes that a histogram tells apart; all else but digits, which ordinary texts hold
 #: in any number, counts as one more class.
 CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "stop": r"[.,;:'\"()\-]", "stress": "[!?]", "other_letter": r"\p{L}"}
@@ -87,15 +91,16 @@ class Reference:
 def references(docs: DataFrame, text: str, language: str) -> dict[str, Reference]:
     """What ordinary text of each language in ``COMMON_WORDS`` looks like, over all documents."""
     plain = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).where(F.col("language").isin(*COMMON_WORDS))
-    described = with_histograms(plain, "text").where(F.col("n_words") > 0).select("language", "characters", "kinds", "shares")
+    described = with_histograms(plain, "text").select("language", "n_words", "characters", "kinds", "shares")
     # One row per language and histogram place, made of partial sums.
     characters = F.transform("characters", lambda share, k: F.struct(k.cast("string").alias("place"), share.alias("share")))
     words = F.zip_with("kinds", "shares", lambda kind, share: F.struct(F.concat(F.lit("="), kind).alias("place"), share.alias("share")))
-    one = F.array(F.struct(F.lit("documents").alias("place"), F.lit(1.0).alias("share")))
+    one = F.array(F.struct(F.lit("documents").alias("place"), F.when(F.col("n_words") > 0, 1.0).otherwise(0.0).alias("share")))
     sums = described.select("language", F.inline(F.concat(characters, words, one))).groupBy("language", "place").agg(F.sum("share").alias("share"))
     found: dict[str, dict[str, float]] = {}
     for code, place, share in sums.collect():  # languages x (classes + common words) rows
         found.setdefault(code, {})[place] = share
+    found = {code: places for code, places in found.items() if places["documents"]}
     return {
         code: Reference(
             [places[str(k)] / places["documents"] for k in range(len(CLASSES) + 1)],
@@ -158,7 +163,7 @@ def with_counts(described: DataFrame, text: str) -> DataFrame:
 
 def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limits = Limits()) -> DataFrame:
     """``docs`` with its counts, both distances, ``base_failed`` and the verdict ``kept``."""
-    staged = with_counts(with_histograms(docs, text), text)
+    staged = with_counts(with_histograms(wrapped(docs, text=text), "text"), "text")
     least = lambda distances: F.least(*distances) if len(distances) > 1 else (distances or [F.lit(0.0)])[0]
     staged = staged.withColumn("character_distance", least([character_distance(r) for r in known.values()]))
     staged = staged.withColumn("word_distance", least([word_distance(r) for r in known.values()]))
@@ -168,4 +173,4 @@ def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limit
     wordless = F.col("word_distance") > limits.word_distance + limits.word_slack * chance
     wordless = (F.col("n_words") >= limits.min_words_judged) & wordless
     staged = staged.withColumn("base_failed", few | repeats)
-    return staged.withColumn("kept", ~(F.col("base_failed") | strange | wordless)).drop("words", "characters", "hits", "kinds", "shares")
+    return unwrapped(staged.withColumn("kept", ~(F.col("base_failed") | strange | wordless)), ADDED)

@@ -72,7 +72,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
-    found = simhash.near_duplicates(_documents(spark, data_dir), "doc_id", "text")
+    found = simhash.near_duplicates(_documents(spark, data_dir), "doc_id", "text", keep=["doc_id"])
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
 
 

@@ -9,11 +9,13 @@ cut into tiles that meet pairwise in tasks of their own. Tasks return a spanning
 links, never all pairs.
 
 A null or blank text has the fingerprint zero, linked like any other. Repeated rows and ids
-stay as they are; a null id never names a component unless all of its ids are null.
+stay as they are; a null id never names a component unless all of its ids are null. Added columns
+replace input columns of the same name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosieve.llm.components import components
+from geosieve.llm.rows import unwrapped
 from geosieve.session import checkpoint_root
 
 SHINGLE_WORDS, RADIUS, SEED = 4, 4, 42
@@ -159,13 +162,22 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return tiled.select(F.inline(F.arrays_zip("prints", found.alias("first")))).toDF("a", "b").where("a <> b")
 
 
-def near_duplicates(docs: DataFrame, id: str, text: str, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with ``fingerprint`` (bigint) and ``component``, the least id reachable by links."""
+def near_duplicates(docs: DataFrame, id: str, text: str, keep: Sequence[str] = ("*",), shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with what near copies have in common.
+
+    Adds ``fingerprint`` (bigint), ``component``, the least id reachable by links, and ``first``,
+    true for exactly one row of each component, one that has this id.
+    """
     checkpoint_root(docs.sparkSession)
-    marked = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("print")).checkpoint()
-    prints = marked.groupBy("print").agg(F.min("id").alias("least")).checkpoint()
+    marked = docs.select(F.struct(*keep).alias("row"), F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("print"))
+    marked = marked.withColumn("key", F.monotonically_increasing_id()).checkpoint()
+    order = F.struct(F.col("id").isNull().alias("nameless"), "id", "key")
+    prints = marked.groupBy("print").agg(F.min(order).alias("least")).checkpoint()
     grouped = prints.join(components(links(prints, radius)).withColumnRenamed("node", "print"), "print", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "print"))
     names = grouped.groupBy("component").agg(F.min("least").alias("name"))
     named = grouped.join(names, "component").select("print", "name")
-    return marked.join(named, "print").select("row.*", F.col("print").alias("fingerprint"), F.col("name").alias("component"))
+    found = marked.join(named, "print").select(
+        "row", F.col("print").alias("fingerprint"), F.col("name.id").alias("component"), (F.col("key") == F.col("name.key")).alias("first")
+    )
+    return unwrapped(found, ["fingerprint", "component", "first"])

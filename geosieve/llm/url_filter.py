@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geosieve.llm.rows import unwrapped, wrapped
+
 #: Path segments that templates tell apart; deeper ones are one more segment together.
 DEPTH = 3
 #: Words in a URL that mark pages nobody wants in training data.
@@ -102,7 +104,7 @@ def templates(shapes: DataFrame, purity: Purity) -> DataFrame:
 
 def judge(pages: DataFrame, url: str, rules: Sequence[Rule], purity: Purity = Purity(), words: Sequence[str] = tuple(UNWANTED_WORDS)) -> DataFrame:
     """``pages`` with host, path, the longest ``rule`` that fits, and the ``verdict`` allow or block."""
-    staged = parsed(pages, url)
+    staged = parsed(wrapped(pages, url=url), "url")
     by_length = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     pick = lambda value: reduce(lambda rest, rule: F.when(rule.fits(), F.lit(value(rule))).otherwise(rest), reversed(by_length), F.lit(None).cast("string"))
     staged = staged.withColumns({"rule": pick(lambda rule: rule.host + rule.path), "ruled": pick(lambda rule: rule.verdict)})
@@ -119,4 +121,4 @@ def judge(pages: DataFrame, url: str, rules: Sequence[Rule], purity: Purity = Pu
     shapes = shapes.agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("unwanted"))
     found = staged.join(templates(shapes, purity), keys, "left")
     verdict = F.coalesce("ruled", F.when(F.col("unwanted_share") > purity.max_unwanted, "block").otherwise("allow"))
-    return found.withColumn("verdict", verdict).drop(*_template(DEPTH + 1), "ruled")
+    return unwrapped(found.withColumn("verdict", verdict), ["host", "path", "rule", "verdict", "unwanted_share"])
