@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosieve.llm.rows import unwrapped, wrapped
+from geosieve.session import checkpoint_root
 
 #: Path segments that templates tell apart; deeper ones are one more segment together.
 DEPTH = 3
@@ -76,14 +77,16 @@ def templates(shapes: DataFrame, purity: Purity) -> DataFrame:
     """Whether to reject each row of ``shapes``: host, segments, and pages, labelled and unwanted ones."""
     # From the root down, rare segments become wildcards; their subtrees thereby fall together.
     sums = [F.sum(name).alias(name) for name in ("pages", "labelled", "unwanted")]
-    tree = shapes.select("*", *[F.col(name).alias(f"given{k}") for k, name in enumerate(_template(DEPTH + 1))])
+    # Each level reads the tree several times, so it is stored; it has one row per host and path shape.
+    checkpoint_root(shapes.sparkSession)
+    tree = shapes.select("*", *[F.col(name).alias(f"given{k}") for k, name in enumerate(_template(DEPTH + 1))]).checkpoint()
     for k, name in enumerate(_template(DEPTH + 1)):
         parent = ["host", *_template(k)]
         counts = tree.groupBy(*parent, name).agg(F.sum("pages").alias("here"))
         totals = counts.groupBy(*parent).agg(F.sum("here").alias("total"))
         common = counts.join(totals, parent).where(F.col("here") >= F.greatest(F.lit(purity.min_pages), purity.min_share * F.col("total")))
         tree = tree.join(common.select(*parent, name, F.lit(True).alias("common")), [*parent, name], "left")
-        tree = tree.withColumn(name, F.when(F.col("common") | (F.col(name) == ""), F.col(name)).otherwise("*")).drop("common")
+        tree = tree.withColumn(name, F.when(F.col("common") | (F.col(name) == ""), F.col(name)).otherwise("*")).drop("common").checkpoint()
     leaf, parent = ["host", *_template(DEPTH + 1)], ["host"]
     leaves = tree.groupBy(*leaf).agg(*sums)
     hosts = leaves.groupBy(*parent).agg(*[F.sum(name).alias(f"host_{name}") for name in ("labelled", "unwanted")])
