@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, language, packing, pii, quality_model, quality_rules, simhash, token_counts, url_filter
+from geosieve.llm import bpe, embeddings, language, packing, pii, quality_model, quality_rules, simhash, token_counts, url_filter
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
@@ -76,6 +76,14 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies under its label, and the group they belong to."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = embeddings.near_duplicates(vectors, "vec_id", "embedding", "label", keep=["vec_id"])
+    kept = F.coalesce(F.col("vec_id") == F.col("component"), F.lit(False))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), kept.alias("kept"))
+
+
 def quality_of(docs: DataFrame, labels: DataFrame) -> Column:
     """The quality score of ``docs``, learned from the labels that aren't held out."""
     trusted = labels.where((F.col("quality") == 1) & ~held_out())
