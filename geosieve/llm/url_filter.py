@@ -99,7 +99,8 @@ def templates(shapes: DataFrame, purity: Purity) -> DataFrame:
     alike = (F.col("labelled") > 0) & (F.abs(F.col("unwanted") - F.col("host_share") * F.col("labelled")) <= purity.chance * error)
     judged = leaves.join(hosts, "host").withColumn("branch", F.when(alike, F.lit("")).otherwise(F.concat_ws("/", *_template(DEPTH + 1))))
     branches = judged.groupBy("host", "branch", "usual").agg(F.sum("labelled").alias("labelled"), F.sum("unwanted").alias("unwanted"))
-    branches = branches.select("host", "branch", share("unwanted", "labelled", F.col("usual")).alias("unwanted_share"))
+    known_share = F.when(F.col("labelled") > 0, share("unwanted", "labelled", F.col("usual")))
+    branches = branches.select("host", "branch", known_share.alias("unwanted_share"))
     verdicts = judged.select(*leaf, "branch").join(branches, ["host", "branch"]).drop("branch")
     given = [F.col(f"given{k}").alias(name) for k, name in enumerate(_template(DEPTH + 1))]
     return tree.join(verdicts, leaf).select("host", *given, "unwanted_share")
