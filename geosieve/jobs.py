@@ -21,8 +21,8 @@ from geosieve.plans import requests as request_plans
 from geosieve.plans.flagging import CLEAN_OUT, FLAGGED_OUT, FlagPlan
 from geosieve.session import work_path
 from geosieve.sources import tables
-from geosieve.sources.ledger import read_ledger
-from geosieve.sources.tracks import write_clean_csv
+from geosieve.sources.ledger import ledger_rejections, read_ledger
+from geosieve.sources.tracks import CSV_OPTIONS, write_clean_csv
 from geosieve.sources.versioned import write_parquet_version
 
 BACKFILL_FIRST_AS_OF = _dt.date(2024, 3, 5)
@@ -200,18 +200,21 @@ def drop_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.flagged().where(ok)
 
 
+def _exported(spark: SparkSession, clean: DataFrame, name: str) -> DataFrame:
+    """The track, computed once: stored as Parquet, and exported from there."""
+    stored = spark.read.parquet(write_parquet_version(clean, work_path(spark, name)))
+    write_clean_csv(stored, work_path(spark, f"{name}_csv"))
+    return stored
+
+
 def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's clean track; also exported as CSV for analysts."""
-    clean = _plan(spark, data_dir).clean()
-    write_clean_csv(clean, work_path(spark, "clean_pings_csv"))
-    return clean
+    return _exported(spark, _plan(spark, data_dir).clean(), "clean_pings")
 
 
 def write_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean track as CSV and return the rows written."""
-    clean = _plan(spark, data_dir).clean()
-    write_clean_csv(clean, work_path(spark, "clean_pings_export"))
-    return clean
+    return _exported(spark, _plan(spark, data_dir).clean(), "clean_pings_export")
 
 
 def previous_clean_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +273,7 @@ def cross_supplier_dupes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_daily_devices(_plan(spark, data_dir))
+    return reports.approx_daily_devices(_pings(spark, data_dir))
 
 
 # ---- cleaning requests -----------------------------------------------------------------------
@@ -292,8 +295,7 @@ def clean_requested_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         .sortWithinPartitions("request_id", "id", "datetime")
         .write.mode("errorifexists")
         .partitionBy("request_id")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .options(**CSV_OPTIONS)
         .csv(new_version(work_path(spark, "requested_tracks_csv")))
     )
     return stored.select("request_id", "id_valid", *CLEAN_OUT)
@@ -336,7 +338,10 @@ def write_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ledger(_ledger_lines(spark, data_dir))
+    """Stored ledger lines as typed rows; how many lines of each file were rejected is stored beside them."""
+    lines = _ledger_lines(spark, data_dir)
+    write_parquet_version(ledger_rejections(lines), work_path(spark, "ledger_rejections"))
+    return read_ledger(lines)
 
 
 def inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geosieve.functions.times import floor_to_minute
 from geosieve.config import FLAGS, GATE, GateConfig
 from geosieve.functions import decimal_places, device_digest, is_well_formed_device_id
 
@@ -85,7 +86,7 @@ def normalize_pings(pings: DataFrame, cfg: GateConfig = GATE, hashed: bool = Fal
         "ping_id",
         "supply_id",
         ident.alias("id"),
-        F.date_trunc("minute", F.col("timestamp")).cast("timestamp_ntz").alias("datetime"),
+        floor_to_minute(F.col("timestamp")).alias("datetime"),
         F.substring(F.col("geohash"), 1, FLAGS.stacked_cell_chars).alias("geo"),
         F.col("derived_country").alias("country"),
         "latitude",
@@ -121,8 +122,14 @@ def id_case_variants(pings: DataFrame) -> DataFrame:
 
 
 def _prefix_variants(device_id: str, length: int = 3) -> set[str]:
-    """Every upper/lower-case spelling of the id's first characters (for Parquet pushdown)."""
+    """Every upper/lower-case spelling of the id's first characters (for Parquet pushdown).
+
+    Some letters have more spellings than two (the Kelvin sign is a k, too), so only hexadecimal
+    digits and hyphens are spelt out; ids that start otherwise give the empty prefix, which fits all.
+    """
     variants = {""}
+    if not set(device_id[:length]) <= set("0123456789abcdef-"):
+        return variants
     for ch in device_id[:length]:
         variants = {v + c for v in variants for c in {ch.lower(), ch.upper()}}
     return variants

@@ -19,9 +19,9 @@ from geosieve.operators.broadcast import broadcast_if_small
 _KEY_DATE = r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
-def distinct_objects(listing: DataFrame) -> DataFrame:
-    """One row per (bucket, key); a row listed twice is one object."""
-    return listing.groupBy("bucket", "key").agg(
+def distinct_objects(listing: DataFrame, *keep: str) -> DataFrame:
+    """One row per (bucket, key) and values of ``keep``; a row listed twice is one object."""
+    return listing.groupBy("bucket", "key", *keep).agg(
         F.max("size_bytes").alias("size_bytes"), F.max("last_modified").alias("last_modified")
     )
 
@@ -33,8 +33,9 @@ def _registered(objects: DataFrame, registry: DataFrame) -> DataFrame:
 
 def list_deliveries(listing: DataFrame, registry: DataFrame) -> DataFrame:
     """Objects of registered buckets whose key starts with the bucket's prefix (exact case)."""
-    objs = _registered(distinct_objects(listing), registry)
-    return objs.where(F.col("key").startswith(F.col("prefix"))).select("bucket", "key", "size_bytes")
+    objs = _registered(listing, registry).where(F.col("key").startswith(F.col("prefix")))
+    # A bucket registered more than once gives its objects once for every registration.
+    return distinct_objects(objs, "vendor_id", "prefix").select("bucket", "key", "size_bytes")
 
 
 def _key_date_text() -> Column:
@@ -53,12 +54,14 @@ def _in_window(c: Column, cfg: InflowConfig) -> Column:
 def attribute_deliveries(listing: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW,
                          with_upload: bool = False) -> DataFrame:
     """Objects assigned to a vendor and a calendar day from ``prefix + YYYY/MM/DD`` in the key."""
-    return attribute_objects(distinct_objects(listing), registry, cfg, with_upload)
+    attributed = attribute_objects(listing, registry, cfg, with_upload=True)
+    found = distinct_objects(attributed, "vendor_id", "delivery_date").select(*attributed.columns)
+    return found if with_upload else found.drop("last_modified")
 
 
 def attribute_objects(objects: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW,
                       with_upload: bool = False) -> DataFrame:
-    """:func:`attribute_deliveries` for objects that are already distinct by (bucket, key)."""
+    """:func:`attribute_deliveries` for a listing as it is: an object listed twice gives two rows."""
     objs = _registered(objects, registry)
     objs = objs.where(F.col("key").startswith(F.col("prefix"))).withColumn("delivery_date", _key_date())
     objs = objs.where(_in_window(F.col("delivery_date"), cfg))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geosieve.functions.times import whole_minutes
 from geosieve.config import FLAGS, FlagConfig
 from geosieve.functions import haversine_km, minute_of_day, truncate_decimals, week_start
 from geosieve.functions.time import iso_weekday
@@ -124,7 +125,7 @@ def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
     t = t.withColumns(
         {
             "head_dist": haversine_km(prev_lat, prev_lon, F.col("main_latitude"), F.col("main_longitude"), cfg.earth_radius_km),
-            "head_min_dif": F.timestamp_diff("MINUTE", prev_dt, dt),
+            "head_min_dif": whole_minutes(prev_dt, dt),
         }
     )
     t = t.withColumn(
@@ -153,7 +154,7 @@ def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
             "max_dist": F.max("minute_max_dist").over(by_segment),
         }
     )
-    t = t.withColumn("min_range", F.timestamp_diff("MINUTE", F.col("seg_min"), F.col("seg_max")))
+    t = t.withColumn("min_range", whole_minutes(F.col("seg_min"), F.col("seg_max")))
     plausible = (F.col("max_speed") < cfg.plausible_speed_km_per_min) | (F.col("min_range") > cfg.plausible_span_min)
     plausible = plausible & (F.col("total_seg_locs") > cfg.plausible_min_reports)
     t = t.withColumn("is_teleporting", F.when(F.coalesce(plausible, F.lit(False)), 0).otherwise(1))

@@ -110,7 +110,7 @@ def inflow_alert_backfill(listing: DataFrame, registry: DataFrame, first_as_of:
 
 def store_backfill(spark: SparkSession, results: DataFrame, base: str) -> DataFrame:
     """Store backfill results keyed by as_of: recomputed dates replace only themselves."""
-    return keyed_merge(spark, base, results, ["as_of", "vendor_id"]).select(
+    return keyed_merge(spark, base, results, ["as_of"]).select(
         "as_of", "vendor_id", "recent_size", "baseline_mean", "baseline_std", "severity"
     )
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from geosieve import schemas
 from geosieve.functions import decimal_places, haversine_km
+from geosieve.functions.times import whole_seconds
 from geosieve.operators.broadcast import broadcast_if_small
+from geosieve.operators.gate import normalize_pings
 from geosieve.plans.flagging import FlagPlan
 
 FLAG_COUNTS = {
@@ -229,7 +231,7 @@ def ingest_delay_by_supplier(pings: DataFrame) -> DataFrame:
     lag values of each supplier, whose number is bounded by the range of delays.
     """
     lags = pings.where(F.col("timestamp").isNotNull() & F.col("created_at").isNotNull()).select(
-        "supply_id", F.timestamp_diff("SECOND", F.col("timestamp"), F.col("created_at")).alias("lag")
+        "supply_id", whole_seconds(F.col("timestamp"), F.col("created_at")).alias("lag")
     )
     counts = lags.groupBy("supply_id", "lag").agg(F.count(F.lit(1)).alias("_k"))
     by_supplier = Window.partitionBy("supply_id")
@@ -245,27 +247,16 @@ def ingest_delay_by_supplier(pings: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_devices(plan: FlagPlan, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct devices per day and supplier, exact for small groups.
+def approx_daily_devices(pings: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct devices per day and supplier, from one theta sketch per group.
 
-    Every group gets a HyperLogLog++ estimate (relative standard deviation ``rsd``). Groups
-    estimated below ``exact_below`` - far above 100 at this accuracy - are recounted exactly
-    from their distinct devices, which is cheap because such groups are small.
+    A sketch keeps up to about two to the power of ``log_entries`` hashes, so it is exact for
+    smaller groups and within about one percent for larger ones.
     """
-    dated = plan.weighted.where(F.col("datetime").isNotNull()).select(
-        F.to_date("datetime").alias("day"), "supply_id", "id"
-    )
-    est = dated.groupBy("day", "supply_id").agg(F.approx_count_distinct("id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("day", "supply_id")
-    small = broadcast_if_small(small)
-    small_rows = dated.join(
-        small, (dated["day"] == small["day"]) & dated["supply_id"].eqNullSafe(small["supply_id"]), "left_semi"
-    )
-    exact = small_rows.distinct().groupBy("day", "supply_id").agg(F.count(F.lit(1)).alias("exact"))
-    joined = est.join(exact, (est["day"] == exact["day"]) & est["supply_id"].eqNullSafe(exact["supply_id"]), "left")
-    return joined.select(
-        est["day"], est["supply_id"], F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("devices")
-    )
+    dated = normalize_pings(pings).where(F.col("datetime").isNotNull()).select(F.to_date("datetime").alias("day"), "supply_id", "id")
+    hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id"))  # a sketch passes over empty text
+    sketches = dated.groupBy("day", "supply_id").agg(F.theta_sketch_agg(hashed, log_entries).alias("sketch"))
+    return sketches.select("day", "supply_id", F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("long").alias("devices"))
 
 
 def approx_accuracy_quantiles(pings: DataFrame, accuracy: int = 10000) -> DataFrame:

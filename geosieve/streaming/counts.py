@@ -41,8 +41,9 @@ def start_inflow_ledger(spark: SparkSession, listing_path: str, registry: DataFr
                         cfg: InflowConfig = INFLOW, max_files_per_trigger: int | None = None):
     """Daily files and bytes per vendor, each object counted once however often it is listed."""
     stream = file_stream(spark, listing_path, spark.read.parquet(listing_path).schema, max_files_per_trigger)
-    objects = schemas.conform(stream, schemas.LISTING).dropDuplicates(["bucket", "key"])
-    totals = ops.daily_totals(ops.attribute_objects(objects, registry, cfg))
+    attributed = ops.attribute_objects(schemas.conform(stream, schemas.LISTING), registry, cfg)
+    # Only objects of the window are remembered between batches.
+    totals = ops.daily_totals(attributed.dropDuplicates(["bucket", "key", "vendor_id", "delivery_date"]))
     return (
         totals.writeStream.outputMode("complete")
         .foreachBatch(lambda df, i: write_parquet_version(df, store))

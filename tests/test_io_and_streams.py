@@ -3,11 +3,12 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from geosieve import jobs
+from geosieve import jobs, schemas
 from geosieve.operators import inflow as ops
 from geosieve.plans.flagging import FlagPlan
+from geosieve.plans.inflow_report import store_backfill
 from geosieve.sources import tables
 from geosieve.sources.ledger import read_ledger_csv, write_ledger
 from geosieve.sources.tracks import read_clean_csv, write_clean_csv
@@ -42,10 +43,25 @@ def test_clean_csv_round_trip(spark, data_root):
     write_clean_csv(clean, out)
     write_clean_csv(clean, out)
     back = read_clean_csv(spark, out)
-    def norm(df):
-        return df.withColumn("country", F.coalesce("country", F.lit("")))
+    assert spark_rows(back) == spark_rows(clean)
 
-    assert spark_rows(norm(back)) == spark_rows(norm(clean))
+
+def test_clean_csv_keeps_unusual_ids(spark):
+    ids = [" padded ", "line\r\nbreak", 'quo"te, \\"', "", None, "\\"]  # made up for the test
+    clean = spark.createDataFrame([], schemas.CLEAN)
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").unionByName(clean, allowMissingColumns=True).select(*clean.columns)
+    out = os.path.join(_scratch(), "unusual")
+    write_clean_csv(rows, out)
+    assert spark_rows(read_clean_csv(spark, out)) == spark_rows(rows)
+
+
+def test_backfill_replaces_whole_days(spark):
+    out = os.path.join(_scratch(), "backfill")
+    rows = "as_of date, vendor_id long, recent_size long, baseline_mean double, baseline_std double, severity string"
+    both = spark.sql("SELECT DATE'2024-03-01' as_of, id vendor_id, 1L recent_size, 1D baseline_mean, 0D baseline_std, 'ok' severity FROM range(2)")
+    store_backfill(spark, both.to(StructType.fromDDL(rows)), out)
+    left = store_backfill(spark, both.where("vendor_id = 1").to(StructType.fromDDL(rows)), out)
+    assert [row.vendor_id for row in left.collect()] == [1]
 
 
 def _split_files(spark, data_dir, name, parts):
