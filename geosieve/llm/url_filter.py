@@ -2,9 +2,10 @@
 
 Rules decide where they fit. For all other pages, the paths of each host form a tree of
 templates: segments that vary from page to page become wildcards. Labelled pages (those a rule
-decides, or that hold a listed word) show how much of a template is unwanted. Templates of one parent
+decides, or that hold a listed word) show how much of a template is unwanted; its other pages count
+as clean ones, though for less, since unwanted pages needn't hold a listed word. Templates of one parent
 whose shares don't differ beyond chance are merged, and a template is rejected if its share of
-unwanted pages, smoothed towards that of all hosts, is high. Templates without labelled pages stay
+unwanted pages, smoothed towards one half, is high. Templates without labelled pages stay
 allowed, whatever the rest of their host is like.
 
 Pages are first summed per host and path shape, so a host with a third of all pages is no larger
@@ -58,7 +59,8 @@ class Purity:
     min_pages: int = 10  # a segment rarer than this, or than the share, among its siblings is a wildcard
     min_share: float = 0.02
     chance: float = 2.0  # standard errors within which two shares count as alike
-    weight: float = 5.0  # labelled pages that the share of all hosts counts for
+    weight: float = 5.0  # labelled pages, half of them unwanted, that are added to each template
+    unlisted: float = 0.25  # labelled clean pages that a page without a label counts for
     max_unwanted: float = 0.7
 
 
@@ -76,9 +78,10 @@ def _template(depth: int) -> list[str]:
 def templates(shapes: DataFrame, purity: Purity) -> DataFrame:
     """Whether to reject each row of ``shapes``: host, segments, and pages, labelled and unwanted ones."""
     # From the root down, rare segments become wildcards; their subtrees thereby fall together.
-    sums = [F.sum(name).alias(name) for name in ("pages", "labelled", "unwanted")]
+    sums = [F.sum(name).alias(name) for name in ("pages", "labelled", "evidence", "unwanted")]
     # Each level reads the tree several times, so it is stored; it has one row per host and path shape.
     checkpoint_root(shapes.sparkSession)
+    shapes = shapes.withColumn("evidence", F.col("labelled") + purity.unlisted * (F.col("pages") - F.col("labelled")))
     tree = shapes.select("*", *[F.col(name).alias(f"given{k}") for k, name in enumerate(_template(DEPTH + 1))]).checkpoint()
     for k, name in enumerate(_template(DEPTH + 1)):
         parent = ["host", *_template(k)]
@@ -89,18 +92,14 @@ def templates(shapes: DataFrame, purity: Purity) -> DataFrame:
         tree = tree.withColumn(name, F.when(F.col("common") | (F.col(name) == ""), F.col(name)).otherwise("*")).drop("common").checkpoint()
     leaf, parent = ["host", *_template(DEPTH + 1)], ["host"]
     leaves = tree.groupBy(*leaf).agg(*sums)
-    hosts = leaves.groupBy(*parent).agg(*[F.sum(name).alias(f"host_{name}") for name in ("labelled", "unwanted")])
-    everywhere = hosts.agg(F.sum("host_labelled").alias("all_labelled"), F.sum("host_unwanted").alias("all_unwanted"))
-    share = lambda bad, count, prior: (F.col(bad) + purity.weight * prior) / (F.col(count) + purity.weight)
-    everywhere = everywhere.select(share("all_unwanted", "all_labelled", F.lit(0.5)).alias("usual"))  # one row
-    hosts = hosts.join(F.broadcast(everywhere)).select("host", "usual", share("host_unwanted", "host_labelled", F.col("usual")).alias("host_share"))
+    share = (F.col("unwanted") + purity.weight / 2) / (F.col("evidence") + purity.weight)
+    hosts = leaves.groupBy(*parent).agg(*[F.sum(name).alias(name) for name in ("evidence", "unwanted")]).select("host", share.alias("host_share"))
     # Templates like the average of their host are merged into one branch; the others stand alone.
-    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) * F.col("labelled"))
-    alike = (F.col("labelled") > 0) & (F.abs(F.col("unwanted") - F.col("host_share") * F.col("labelled")) <= purity.chance * error)
+    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) * F.col("evidence"))
+    alike = (F.col("labelled") > 0) & (F.abs(F.col("unwanted") - F.col("host_share") * F.col("evidence")) <= purity.chance * error)
     judged = leaves.join(hosts, "host").withColumn("branch", F.when(alike, F.lit("")).otherwise(F.concat_ws("/", *_template(DEPTH + 1))))
-    branches = judged.groupBy("host", "branch", "usual").agg(F.sum("labelled").alias("labelled"), F.sum("unwanted").alias("unwanted"))
-    known_share = F.when(F.col("labelled") > 0, share("unwanted", "labelled", F.col("usual")))
-    branches = branches.select("host", "branch", known_share.alias("unwanted_share"))
+    branches = judged.groupBy("host", "branch").agg(*[F.sum(name).alias(name) for name in ("labelled", "evidence", "unwanted")])
+    branches = branches.select("host", "branch", F.when(F.col("labelled") > 0, share).alias("unwanted_share"))
     verdicts = judged.select(*leaf, "branch").join(branches, ["host", "branch"]).drop("branch")
     given = [F.col(f"given{k}").alias(name) for k, name in enumerate(_template(DEPTH + 1))]
     return tree.join(verdicts, leaf).select("host", *given, "unwanted_share")

@@ -128,6 +128,16 @@ def test_templates_block_what_is_mostly_unwanted(spark):
     assert [verdicts[url] for url in urls] == ["block"] * 60 + ["allow"] * 60
 
 
+def test_a_few_listed_words_do_not_block_a_large_clean_template(spark):
+    clean = [f"http://large.net/en/{'bet' if k % 50 == 0 else 'story'}-{k:x}-{'abcdefgh'[k % 8]}" for k in range(1000)]
+    clean += [f"http://large.net/{part}/{word}" for part in ("fr", "de") for word in ["ads", *"abcdefghijklmnopqrs"]]
+    unwanted = [f"http://cheap-pills.net/{word}" for word in "abcdef"]
+    pages = spark.createDataFrame(list(enumerate(clean + unwanted)), "page_id long, url string")
+    verdicts = {row.url: row.verdict for row in url_filter.judge(pages, "url", []).collect()}
+    assert {verdicts[url] for url in clean} == {"allow"}
+    assert {verdicts[url] for url in unwanted} == {"block"}
+
+
 @pytest.mark.parametrize("judge", [lambda df: url_filter.judge(df, "text", []), lambda df: quality_rules.judge(df, "text", {})])
 def test_empty_tables_give_empty_tables(spark, judge):
     assert judge(texts(spark, ["a"]).where("false")).count() == 0
