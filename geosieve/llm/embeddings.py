@@ -4,7 +4,7 @@ Vectors are compared only within their group (a label). Equal vectors are one no
 dealt by hash to shards of bounded size. Every shard is indexed by a hierarchical navigable
 small-world graph, and every vector of the group searches every shard. Searches run with beams
 that widen until an audit, which compares a sample of queries with an exhaustive comparison, finds the
-wanted share of links. Links are then verified in double precision, counted, and joined to
+wanted share of links, and of nearest vectors where a query has no links in the shard. Links are then verified in double precision, counted, and joined to
 components.
 
 Vectors that are null, zero, or hold null or non-finite values, and those without a group, link
@@ -34,9 +34,9 @@ class Search:
     query_vectors: int = 131072  # vectors that search a graph in one task
     neighbours: int = 12  # links of a node per layer
     build_beam: int = 32
-    beam: int = 32  # at first; doubled until the audit passes
-    widest_beam: int = 256  # beyond it, comparing with every vector is cheaper
-    recall: float = 0.98  # share of an audit's links that a search must find
+    beam: int = 32  # at first; doubled until the audit passes or it is the widest
+    widest_beam: int = 32  # beyond it, comparing with every vector is cheaper
+    recall: float = 0.98  # share of an audit's links and nearest vectors that a search must find
     audited: int = 128  # queries of an audit
 
 
@@ -156,18 +156,20 @@ class Graph:
         return final_places, final_scores
 
 
-def matches(graph: Graph, exact: np.ndarray, queries: np.ndarray, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of queries, members and a table that tells which of them have at least the wanted cosine.
+def matches(graph: Graph, exact: np.ndarray, queries: np.ndarray, own: np.ndarray, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of queries and of the members that have at least the wanted cosine with them.
 
-    Beams are doubled while the audit finds too few links. A query whose beam holds nothing but
-    links may have more of them, so it is compared with every member, as are all if no beam suffices.
+    ``own`` is each query's place among the members (-1: none). Beams are doubled while the audit
+    finds too little. A query whose beam holds nothing but links may have more of them, so it is
+    compared with every member, as are all if no beam suffices.
     """
     sample = np.random.default_rng(11).permutation(len(queries))[: search.audited]
-    truth = queries[sample] @ exact.T >= search.similarity
+    cosines = queries[sample] @ exact.T
+    inside = np.flatnonzero(own[sample] >= 0)
+    cosines[inside, own[sample[inside]]] = -2  # finding itself proves nothing
     beam = search.beam
     while beam <= search.widest_beam and beam < len(exact):
-        places, full = _search(graph, exact, queries[sample], beam, search)
-        if (places >= 0)[~full].sum() >= search.recall * truth[~full].sum():
+        if _audited(graph, cosines, queries[sample], beam, search):
             break
         beam *= 2
     rest = np.arange(len(queries))
@@ -181,6 +183,20 @@ def matches(graph: Graph, exact: np.ndarray, queries: np.ndarray, search: Search
         yield rest[start + row], member
 
 
+def _audited(graph: Graph, cosines: np.ndarray, queries: np.ndarray, beam: int, search: Search) -> bool:
+    """Whether a beam finds enough of each query's links, or the nearest member if it has none."""
+    places, scores = graph.find(beam, queries.astype("f4"))
+    full = ((places >= 0) & (scores >= search.similarity - 1e-4)).all(axis=1)
+    # Full queries are compared with every member, so they tell nothing; where they are most, all may be.
+    if 2 * full.sum() > len(full):
+        return False
+    found = np.where(places >= 0, np.take_along_axis(cosines, np.maximum(places, 0), 1), -2)
+    links = (cosines >= search.similarity).sum(axis=1)
+    nearest = found.max(axis=1) >= cosines.max(axis=1)
+    share = np.where(links > 0, (found >= search.similarity).sum(axis=1) / np.maximum(links, 1), nearest)
+    return share[~full].mean() >= search.recall
+
+
 def _search(graph: Graph, exact: np.ndarray, queries: np.ndarray, beam: int, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """Linked members of each query (-1: none), by cosine in double precision, and whether there may be more."""
     found, full = np.full((len(queries), beam), -1, "i4"), np.zeros(len(queries), bool)
@@ -231,8 +247,9 @@ def links(nodes: DataFrame, search: Search) -> DataFrame:
         hits, (known, label) = np.zeros(len(asking), "i8"), np.unique(node, return_inverse=True)
         root = np.arange(len(known))
         if len(places) and len(asking):
-            exact = units[places]
-            for row, column in matches(Graph(exact, search), exact, units[asking], search):
+            exact, at = units[places], np.minimum(np.searchsorted(node[places], node[asking]), len(places) - 1)
+            own = np.where(node[places[at]] == node[asking], at, -1)
+            for row, column in matches(Graph(exact, search), exact, units[asking], own, search):
                 a, b = label[asking[row]], label[places[column]]
                 hits += np.bincount(row[a != b], copies[places[column[a != b]]], len(asking)).astype("i8")
                 root = joined(root, a, b)

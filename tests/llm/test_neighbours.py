@@ -81,6 +81,22 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, shard_vectors):
     assert all(got[k] == (0, k) for k in [*range(400, 407), 500, None])
 
 
+def test_rare_vector_links_are_found_in_every_shard():
+    rng, search = np.random.default_rng(3), embeddings.Search()
+    vectors = rng.normal(size=256) + rng.normal(size=(6000, 256))  # all lean one way, which makes them hard to tell apart
+    vectors[:100] = vectors[3000:3100] + rng.normal(scale=0.05, size=(100, 256))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = set()
+    for start in (0, 3000):
+        shard, own = vectors[start : start + 3000], np.arange(6000) - start
+        own[(own < 0) | (own >= 3000)] = -1
+        for row, column in embeddings.matches(embeddings.Graph(shard, search), shard, vectors, own, search):
+            found |= set(zip(row.tolist(), (start + column).tolist()))
+    links = {(a, b) for k in range(100) for a, b in ((k, 3000 + k), (3000 + k, k))}
+    assert len(found & links) >= 0.98 * len(links)
+    assert all(a == b for a, b in found - links)
+
+
 def test_empty_tables_have_no_groups(spark):
     docs = spark.createDataFrame([], "id long, text string, vector array<float>, label int")
     assert simhash.near_duplicates(docs, "id", "text").count() == 0
