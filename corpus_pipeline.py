@@ -29,7 +29,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     known = quality_rules.references(docs, "text", "lang")
-    return unwrapped(kept(quality_rules.judge(wrapped(docs, text="text"), "text", known), "kept"))
+    return unwrapped(kept(quality_rules.judge(wrapped(docs, text="text", lang="lang"), "text", known, language="lang"), "kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

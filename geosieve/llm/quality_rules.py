@@ -4,6 +4,8 @@ Ordinary language is described by two histograms per language, gathered from all
 carry its code: shares of character classes, and shares of the language's common words. A
 document is rejected if either of its own histograms is further, by Jensen-Shannon distance, from
 every language's than ``Limits`` allow. Texts too short for a stable histogram are not judged by it.
+Common words of languages that ``COMMON_WORDS`` lacks are learned from their documents. Where a text's
+own language has too few of them for that, or isn't given, only the counts decide.
 
 All of it is computed row by row with built-in functions; nothing is shuffled but the sums behind
 the references. A null text counts as having no words. Added columns replace columns of the same
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geosieve.llm.rows import unwrapped, wrapped
@@ -27,6 +29,8 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus",
     "es": "de la que el en y a los del se las por un para con no una su al lo como más es o pero",
 }
+#: Words learned for any other language, and the documents that it takes.
+LEARNED_WORDS, LEARNED_FROM = 24, 20
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = r"#*$%&|<>"
 WINDOW = 8
@@ -57,9 +61,26 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def with_histograms(docs: DataFrame, text: str) -> DataFrame:
+def common_words(docs: DataFrame, text: str, language: str) -> dict[str, list[str]]:
+    """``COMMON_WORDS``, and for each other language the words that most of its documents hold."""
+    other = docs.select(F.col(language).alias("language"), _words(F.col(text)).alias("words"))
+    other = other.where(F.col("language").isNotNull() & ~F.col("language").isin(*COMMON_WORDS) & (F.size("words") > 0))
+    plain = F.filter(F.array_distinct("words"), lambda word: word.rlike(r"^[\p{Ll}\p{Lo}\p{M}]+$"))
+    # The empty word stands for the document itself, so it comes first.
+    counts = other.select("language", F.explode(F.concat(F.array(F.lit("")), plain)).alias("word")).groupBy("language", "word").count()
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    found: dict[str, list[str]] = {}
+    enough: set[str] = set()
+    for code, word, count in counts.withColumn("rank", rank).where(F.col("rank") <= LEARNED_WORDS + 1).drop("rank").collect():
+        if word:
+            found.setdefault(code, []).append(word)
+        elif count >= LEARNED_FROM:
+            enough.add(code)
+    return {code: words.split() for code, words in COMMON_WORDS.items()} | {code: words for code, words in found.items() if code in enough}
+
+
+def with_histograms(docs: DataFrame, text: str, common: list[str]) -> DataFrame:
     """``docs`` with its words and the shares of character classes and common words among them."""
-    common = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
     staged = docs.withColumn("words", _words(F.col(text))).withColumn("joined", F.array_join("words", ""))
     staged = staged.withColumn("n_words", F.size("words").cast("bigint")).withColumn("word_chars", F.length("joined").cast("bigint"))
     # Each class is stripped from what the ones before have left, so only the first pass is long.
@@ -89,9 +110,11 @@ class Reference:
 
 
 def references(docs: DataFrame, text: str, language: str) -> dict[str, Reference]:
-    """What ordinary text of each language in ``COMMON_WORDS`` looks like, over all documents."""
-    plain = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).where(F.col("language").isin(*COMMON_WORDS))
-    described = with_histograms(plain, "text").select("language", "n_words", "characters", "kinds", "shares")
+    """What ordinary text of each language with common words looks like, over all documents."""
+    listed = common_words(docs, text, language)
+    common = sorted({word for words in listed.values() for word in words})
+    plain = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).where(F.col("language").isin(*listed))
+    described = with_histograms(plain, "text", common).select("language", "n_words", "characters", "kinds", "shares")
     # One row per language and histogram place, made of partial sums.
     characters = F.transform("characters", lambda share, k: F.struct(k.cast("string").alias("place"), share.alias("share")))
     words = F.zip_with("kinds", "shares", lambda kind, share: F.struct(F.concat(F.lit("="), kind).alias("place"), share.alias("share")))
@@ -161,9 +184,14 @@ def with_counts(described: DataFrame, text: str) -> DataFrame:
     return staged.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("bigint"))).drop("lines", "windows", "placed", "begins")
 
 
-def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limits = Limits()) -> DataFrame:
-    """``docs`` with its counts, both distances, ``base_failed`` and the verdict ``kept``."""
-    staged = with_counts(with_histograms(wrapped(docs, text=text), "text"), "text")
+def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limits = Limits(), language: str | None = None) -> DataFrame:
+    """``docs`` with its counts, both distances, ``base_failed`` and the verdict ``kept``.
+
+    With a ``language`` column, distances only decide on texts whose language is ``known``.
+    """
+    common = sorted({word for reference in known.values() for word in reference.words})
+    needed = wrapped(docs, text=text, language=F.col(language) if language else F.lit(None).cast("string"))
+    staged = with_counts(with_histograms(needed, "text", common), "text")
     least = lambda distances: F.least(*distances) if len(distances) > 1 else (distances or [F.lit(0.0)])[0]
     staged = staged.withColumn("character_distance", least([character_distance(r) for r in known.values()]))
     staged = staged.withColumn("word_distance", least([word_distance(r) for r in known.values()]))
@@ -172,5 +200,6 @@ def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limit
     strange = F.col("character_distance") > limits.character_distance + limits.character_slack * chance
     wordless = F.col("word_distance") > limits.word_distance + limits.word_slack * chance
     wordless = (F.col("n_words") >= limits.min_words_judged) & wordless
+    fits = F.coalesce(F.col("language").isin(*known), F.lit(False)) if language else F.lit(True)
     staged = staged.withColumn("base_failed", few | repeats)
-    return unwrapped(staged.withColumn("kept", ~(F.col("base_failed") | strange | wordless)), ADDED)
+    return unwrapped(staged.withColumn("kept", ~(F.col("base_failed") | fits & (strange | wordless))), ADDED)

@@ -109,8 +109,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and distances from ordinary language, and whether it is kept."""
     docs = _documents(spark, data_dir, "text", "lang")
-    judged = quality_rules.judge(docs.drop("lang"), "text", quality_rules.references(docs, "text", "lang"))
-    return judged.drop("text")
+    judged = quality_rules.judge(docs, "text", quality_rules.references(docs, "text", "lang"), language="lang")
+    return judged.drop("text", "lang")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,20 @@ def test_quality_counts_equal_plain_ones(spark):
         assert row.kept == (not row.base_failed)
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    rng = np.random.default_rng(4)
+    # Made-up Polish: its common words among invented ones.
+    common, rare = "i w na z do nie jest to o po od za przez dla oraz jak".split(), [f"s{a}{b}owo" for a in "abcdefgh" for b in "klmnoprt"]
+    text = lambda: " ".join(str(rng.choice(common if rng.random() < 0.4 else rare)) for _ in range(300))
+    english = " ".join(f"the {word} of a {word}s and" for word in rare)
+    rows = [(k, text(), "pl") for k in range(40)] + [(k, english, "en") for k in range(40, 60)] + [(60, text(), "xx"), (61, text(), None), (62, "zq" + " zq".join(map(str, range(300))), "pl")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = quality_rules.references(docs, "text", "lang")
+    assert set(known) == {"en", "pl"}
+    judged = quality_rules.judge(docs, "text", known, language="lang").collect()
+    assert [row.doc_id for row in judged if not row.kept] == [62]
+
+
 def held_out_accuracy(found, column, want):
     rows = [row for row in found.where("held_out").collect() if want.get(row.doc_id) is not None]
     return np.mean([row[column] == want[row.doc_id] for row in rows])
