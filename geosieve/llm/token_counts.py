@@ -74,7 +74,7 @@ class TokenCounter:
             follow = max(start + 1, stop - overlap)
             own = set(mine)
             theirs = self.boundaries(text, follow, min(length, stop + overlap))
-            common = [at for at in theirs if follow < at < stop and at in own and self.stable(text, at)]
+            common = [at for at in theirs if max(follow, left) < at < stop and at in own and self.stable(text, at)]
             if not common:
                 overlap *= 2
                 continue

@@ -55,6 +55,17 @@ def test_huge_texts_are_spliced_from_chunks_without_losing_tokens():
         assert counter.count(text) == counter.count_huge(text) == len(library.encode(text))
 
 
+def test_tokens_after_a_long_run_are_counted_once():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library = SentencePieceProcessor(model_proto=model)
+    words = " ".join(f"item{k} costs {k * k} euros;" for k in range(200))
+    for run in (100, 300, 1000):
+        text = words + "=" * run + words
+        for chunk, overlap in ((64, 8), (257, 16)):
+            assert token_counts.TokenCounter(model, chunk, overlap).count_huge(text) == len(library.encode(text))
+
+
 def test_packing_places_every_token_once_and_without_gaps(docs):
     library, capacity = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), 256
     codec = packing.load_vocabulary(docs, vocabulary("byte_bpe_50k.json"))
