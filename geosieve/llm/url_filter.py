@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from geosieve.llm.rows import unwrapped, wrapped
 from geosieve.session import checkpoint_root
 
-#: Path segments that templates tell apart; deeper ones are one more segment together.
-DEPTH = 3
 #: Words in a URL that mark pages nobody wants in training data.
 UNWANTED_WORDS = "adult ads bet bets casino pills porn sex spam viagra xxx".split()
 
@@ -71,38 +69,44 @@ def parsed(pages: DataFrame, url: str) -> DataFrame:
     return pages.withColumns({"host": host, "path": part(2)})
 
 
-def _template(depth: int) -> list[str]:
-    return [f"segment{k}" for k in range(depth)]
-
-
 def templates(shapes: DataFrame, purity: Purity) -> DataFrame:
-    """Whether to reject each row of ``shapes``: host, segments, and pages, labelled and unwanted ones."""
-    # From the root down, rare segments become wildcards; their subtrees thereby fall together.
-    sums = [F.sum(name).alias(name) for name in ("pages", "labelled", "evidence", "unwanted")]
+    """The unwanted share of each row of ``shapes``: host, shape, and pages, labelled and unwanted ones."""
+    sums = [F.sum(name).alias(name) for name in ("labelled", "evidence", "unwanted")]
+    evidence = F.col("labelled") + purity.unlisted * (F.col("pages") - F.col("labelled"))
     # Each level reads the tree several times, so it is stored; it has one row per host and path shape.
     checkpoint_root(shapes.sparkSession)
-    shapes = shapes.withColumn("evidence", F.col("labelled") + purity.unlisted * (F.col("pages") - F.col("labelled")))
-    tree = shapes.select("*", *[F.col(name).alias(f"given{k}") for k, name in enumerate(_template(DEPTH + 1))]).checkpoint()
-    for k, name in enumerate(_template(DEPTH + 1)):
-        parent = ["host", *_template(k)]
-        counts = tree.groupBy(*parent, name).agg(F.sum("pages").alias("here"))
-        totals = counts.groupBy(*parent).agg(F.sum("here").alias("total"))
-        common = counts.join(totals, parent).where(F.col("here") >= F.greatest(F.lit(purity.min_pages), purity.min_share * F.col("total")))
-        tree = tree.join(common.select(*parent, name, F.lit(True).alias("common")), [*parent, name], "left")
-        tree = tree.withColumn(name, F.when(F.col("common") | (F.col(name) == ""), F.col(name)).otherwise("*")).drop("common").checkpoint()
-    leaf, parent = ["host", *_template(DEPTH + 1)], ["host"]
-    leaves = tree.groupBy(*leaf).agg(*sums)
+    tree = shapes.select("*", evidence.alias("evidence"), F.split("shape", "/").alias("segments"), F.lit("").alias("template")).checkpoint()
+    # From the root down, rare segments become wildcards; their subtrees thereby fall together.
+    ended, level = [], 0
+    while True:
+        tree = tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+        counts = tree.groupBy("host", "template", "segment").agg(F.sum("pages").alias("here"))
+        totals = counts.groupBy("host", "template").agg(F.sum("here").alias("total"))
+        tree = tree.join(counts.join(totals, ["host", "template"]), ["host", "template", "segment"])
+        common = F.col("here") >= F.greatest(F.lit(purity.min_pages), purity.min_share * F.col("total"))
+        # All that is left of a branch with few pages is rare.
+        few, rest = F.col("total") < purity.min_pages, F.size("segments") - level
+        longer = F.when(few, F.repeat(F.lit("/*"), rest)).otherwise(F.concat(F.lit("/"), F.when(common, F.col("segment")).otherwise("*")))
+        tree = tree.withColumn("ended", few | (F.col("segment") == ""))
+        tree = tree.withColumn("template", F.when(F.col("segment") == "", F.col("template")).otherwise(F.concat("template", longer)))
+        tree = tree.drop("segment", "here", "total").checkpoint()
+        level += 1
+        if tree.where(~F.col("ended") & (F.size("segments") > level)).isEmpty():
+            break
+        ended.append(tree.where("ended"))
+        tree = tree.where("not ended")
+    tree = reduce(DataFrame.unionByName, ended, tree)
+    leaves = tree.groupBy("host", "template").agg(*sums)
     share = (F.col("unwanted") + purity.weight / 2) / (F.col("evidence") + purity.weight)
-    hosts = leaves.groupBy(*parent).agg(*[F.sum(name).alias(name) for name in ("evidence", "unwanted")]).select("host", share.alias("host_share"))
+    hosts = leaves.groupBy("host").agg(*sums).select("host", share.alias("host_share"))
     # Templates like the average of their host are merged into one branch; the others stand alone.
     error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) * F.col("evidence"))
     alike = (F.col("labelled") > 0) & (F.abs(F.col("unwanted") - F.col("host_share") * F.col("evidence")) <= purity.chance * error)
-    judged = leaves.join(hosts, "host").withColumn("branch", F.when(alike, F.lit("")).otherwise(F.concat_ws("/", *_template(DEPTH + 1))))
-    branches = judged.groupBy("host", "branch").agg(*[F.sum(name).alias(name) for name in ("labelled", "evidence", "unwanted")])
+    judged = leaves.join(hosts, "host").withColumn("branch", F.when(alike, F.lit("*")).otherwise(F.col("template")))
+    branches = judged.groupBy("host", "branch").agg(*sums)
     branches = branches.select("host", "branch", F.when(F.col("labelled") > 0, share).alias("unwanted_share"))
-    verdicts = judged.select(*leaf, "branch").join(branches, ["host", "branch"]).drop("branch")
-    given = [F.col(f"given{k}").alias(name) for k, name in enumerate(_template(DEPTH + 1))]
-    return tree.join(verdicts, leaf).select("host", *given, "unwanted_share")
+    verdicts = judged.select("host", "template", "branch").join(branches, ["host", "branch"]).drop("branch")
+    return tree.join(verdicts, ["host", "template"]).select("host", "shape", "unwanted_share")
 
 
 def judge(pages: DataFrame, url: str, rules: Sequence[Rule], purity: Purity = Purity(), words: Sequence[str] = tuple(UNWANTED_WORDS)) -> DataFrame:
@@ -113,13 +117,10 @@ def judge(pages: DataFrame, url: str, rules: Sequence[Rule], purity: Purity = Pu
     staged = staged.withColumns({"rule": pick(lambda rule: rule.host + rule.path), "ruled": pick(lambda rule: rule.verdict)})
     # Digits vary from page to page in almost any site, so they are wildcards from the start.
     segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "#"), "/"), lambda segment: segment != "")
-    staged = staged.withColumn("segments", segments)
-    shape = {name: F.coalesce(F.get("segments", F.lit(k)), F.lit("")) for k, name in enumerate(_template(DEPTH))}
-    shape[f"segment{DEPTH}"] = F.when(F.size("segments") > DEPTH, "**").otherwise("")
-    staged = staged.withColumns(shape).drop("segments")
+    staged = staged.withColumn("shape", F.array_join(segments, "/"))
     listed = F.concat(F.col("host"), F.lit("/"), F.lower("path")).rlike(r"(?<![a-z])(?:" + "|".join(words) + r")(?![a-z])") if words else F.lit(False)
     unwanted = F.coalesce(F.col("ruled") == "block", F.when(listed, F.lit(True)))
-    keys = ["host", *_template(DEPTH + 1)]
+    keys = ["host", "shape"]
     shapes = staged.select(*keys, unwanted.alias("bad")).groupBy(*keys)
     shapes = shapes.agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("unwanted"))
     found = staged.join(templates(shapes, purity), keys, "left")

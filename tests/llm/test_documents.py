@@ -142,6 +142,14 @@ def test_templates_block_what_is_mostly_unwanted(spark):
     assert [verdicts[url] for url in urls] == ["block"] * 60 + ["allow"] * 60
 
 
+def test_templates_reach_as_deep_as_paths(spark):
+    urls = [f"http://dated.net/2024/05/{day}/{part}/{k:x}z" for part in ("casino", "recipes") for day in (16, 17) for k in range(30)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://dated.net/a/b/c/d/e/f/g"])), "page_id long, url string")
+    verdicts = {row.url: row.verdict for row in url_filter.judge(pages, "url", []).collect()}
+    assert [verdicts[url] for url in urls] == ["block"] * 60 + ["allow"] * 60
+    assert len(verdicts) == 121
+
+
 def test_a_few_listed_words_do_not_block_a_large_clean_template(spark):
     clean = [f"http://large.net/en/{'bet' if k % 50 == 0 else 'story'}-{k:x}-{'abcdefgh'[k % 8]}" for k in range(1000)]
     clean += [f"http://large.net/{part}/{word}" for part in ("fr", "de") for word in ["ads", *"abcdefghijklmnopqrs"]]
