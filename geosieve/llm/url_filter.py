@@ -3,8 +3,8 @@
 Rules decide where they fit. For all other pages, the paths of each host form a tree of
 templates: segments that vary from page to page become wildcards. Labelled pages (those a rule
 decides, or that hold a listed word) show how much of a template is unwanted; its other pages count
-as clean ones, though for less, since unwanted pages needn't hold a listed word. Templates of one parent
-whose shares don't differ beyond chance are merged, and a template is rejected if its share of
+as clean ones, though for less, since unwanted pages needn't hold a listed word. Templates of one host
+whose shares don't differ from its average beyond chance are merged, and a template is rejected if its share of
 unwanted pages, smoothed towards one half, is high. Templates without labelled pages stay
 allowed, whatever the rest of their host is like.
 
