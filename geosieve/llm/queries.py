@@ -12,13 +12,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.llm import bpe, embeddings, language, packing, pii, quality_model, quality_rules, simhash, token_counts, url_filter
+from geosieve.llm import (
+    bpe,
+    embeddings,
+    language,
+    packing,
+    periodic_runs,
+    pii,
+    quality_model,
+    quality_rules,
+    simhash,
+    spelling,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from geosieve.sources.tables import table_path
 
 #: Tokens of a training sequence, and of the longest document that fits a model's context.
 SEQUENCE_TOKENS, CONTEXT_TOKENS = 2048, 4096
 #: Documents with at least this probability of being good are kept.
 GOOD = 0.7
+#: Documents with at least this probability of being toxic are flagged.
+TOXIC = 0.3
 
 #: Hosts and paths whose pages are wanted or not, whatever the rest of their site is like.
 URL_RULES = ["allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/"]
@@ -133,3 +149,33 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("found", place), ",").alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    model = toxicity.learn(docs, "doc_id", "text", labels.where(~held_out()), "toxic")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the strongest of them, and digests of all runs and of what stays."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    found = found.withColumn("top", periodic_runs.strongest(F.col("runs")))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the documents with the more frequent spelling that it varies, if any."""
+    return spelling.variants(spelling.vocabulary(docs, "text"))
