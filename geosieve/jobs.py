@@ -16,7 +16,7 @@ from geosieve.config import INFLOW
 from geosieve.operators import gate as gate_ops
 from geosieve.operators import inflow as inflow_ops
 from geosieve.plans import inflow_report as inflow_plans
-from geosieve.plans import reports
+from geosieve.plans import origins, reports, scenarios
 from geosieve.plans import requests as request_plans
 from geosieve.plans.flagging import CLEAN_OUT, FLAGGED_OUT, FlagPlan
 from geosieve.session import work_path
@@ -27,6 +27,8 @@ from geosieve.sources.versioned import write_parquet_version
 
 BACKFILL_FIRST_AS_OF = _dt.date(2024, 3, 5)
 BACKFILL_LAST_AS_OF = _dt.date(2024, 4, 1)
+#: When the clean track that buyers hold was released.
+LAST_RELEASE = _dt.datetime(2024, 3, 25)
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +303,27 @@ def clean_requested_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("request_id", "id_valid", *CLEAN_OUT)
 
 
+def cleaning_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return request_plans.cleaning_request_outcomes(_requests(spark, data_dir), _pings(spark, data_dir), _cells(spark, data_dir))
+
+
+# ---- what-if runs and origins of suspicious reports --------------------------------------------
+def supplier_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenarios.supplier_removal_effect(_pings(spark, data_dir), _cells(spark, data_dir))
+
+
+def clean_track_changes(spark: SparkSession, data_dir: str, since: _dt.datetime = LAST_RELEASE) -> DataFrame:
+    return scenarios.clean_track_changes(_pings(spark, data_dir), _cells(spark, data_dir), since)
+
+
+def replay_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return origins.replay_sources(_pings(spark, data_dir))
+
+
+def cluster_cell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return origins.cluster_cell_candidates(_pings(spark, data_dir), _cells(spark, data_dir))
+
+
 # ---- inflow monitoring -----------------------------------------------------------------------
 def list_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow_ops.list_deliveries(_listing(spark, data_dir), _registry(spark, data_dir))

@@ -51,12 +51,12 @@ def minute_key(df: DataFrame) -> DataFrame:
     )
 
 
-def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
+def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Column) -> DataFrame:
     """One row per device-minute of weighted normalized reports.
 
     Columns: id, datetime, rows (reports, copies counted), the raw bounding box, the first
     report in ``MINUTE_ORDER`` (struct ``head``), the canonical position and cell taken from
-    it, the ingest-time range, ``box_km`` and ``is_conflicted``.
+    it, the ingest-time range, ``box_km`` and ``is_conflicted``. Aggregates in ``more`` are added.
     """
     m = distinct_rows.groupBy("id", "datetime").agg(
         F.sum("copies").alias("rows"),
@@ -67,7 +67,9 @@ def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS) -> DataFra
         F.min(nulls_last_struct(MINUTE_ORDER)).alias("head"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
+        *more,
     )
+    added = m.columns[len(m.columns) - len(more) :]
     box = haversine_km(F.col("min_lat"), F.col("min_lon"), F.col("max_lat"), F.col("max_lon"), cfg.earth_radius_km)
     return m.select(
         "id",
@@ -81,6 +83,7 @@ def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS) -> DataFra
         "last_created_at",
         box.alias("box_km"),
         F.when(box > cfg.conflict_km, 1).otherwise(0).alias("is_conflicted"),
+        *added,
     )
 
 
