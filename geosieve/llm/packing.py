@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ from geosieve.session import checkpoint_root
 
 #: How byte-level vocabularies of this kind split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space so long that the split pattern could run out of stack on it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 WORDS_KEPT = 1_000_000
 LONGEST_WORD_KEPT = 64
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
@@ -58,11 +61,21 @@ class ByteBpe:
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"] or spec["normalizer"]:
             raise ValueError("only plain byte-level vocabularies are supported")
         self.library = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.special = list(special)
         self.words = Memo(WORDS_KEPT)
 
     def whole(self, text: str) -> bytes:
-        return np.asarray(self.library.encode(text, allowed_special="all"), "<u4").tobytes()
+        """The ids of ``text``. Long white space is split by hand, as the pattern would split it:
+        all but its last character, which may belong to what follows, is merged as one match."""
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            last = space.end() == len(text) or text.startswith(tuple(self.special), space.end())
+            ids += self.library.encode(text[at : space.start()], allowed_special="all")
+            at = space.end() - (not last)
+            ids += self.unsplit.encode(text[space.start() : at])
+        ids += self.library.encode(text[at:], allowed_special="all")
+        return np.asarray(ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """A space after a visible character always starts a new match of the split pattern,
