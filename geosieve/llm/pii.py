@@ -104,6 +104,8 @@ KINDS = [
 CONTEXT = 24
 #: Least probability of candidates that the classifier adds.
 SURE = 0.9
+#: Code points of a block of text while it is redacted.
+BLOCK = 4096
 FEATURES = ["kind", "strict", "known", "cue", "size"]
 
 
@@ -112,18 +114,36 @@ def candidates(text: Column) -> Column:
     return F.concat(*[_of_kind(text, k, kind) for k, kind in enumerate(KINDS)])
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and wherever it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, joined: Callable[[Column, Column], Column]) -> Column:
+    """What ``joined`` (a sum, a maximum) makes of each value and all before it.
+
+    Each step joins every value with the one 1, 2, 4, ... places before, so the work grows with
+    n log n. A fold that adds to an array would copy it for every value.
+    """
+    onward = lambda known, step: F.transform(known, lambda value, k: F.when(k >= step, joined(value, F.get(known, k - step))).otherwise(value))
+    steps = F.array(*[F.lit(1 << k) for k in range(31)])
+    return bound(values, lambda known: F.aggregate(F.filter(steps, lambda step: step < F.size(known)), known, onward))
+
+
 def _of_kind(text: Column, number: int, kind: Kind) -> Column:
     # Text between the matches and the matches themselves, in turn, give every place in the text.
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
     parts = F.filter(parts, lambda part: part["match"].isNotNull())
-    none = F.array().cast("array<struct<start:int,match:string,before:string>>")
-
-    def onward(state: Column, part: Column) -> Column:
-        start = state["end"] + F.length(part["before"])
-        found = F.struct(start.alias("start"), part["match"].alias("match"), F.right(part["before"], F.lit(CONTEXT)).alias("before"))
-        return F.struct((start + F.length(part["match"])).alias("end"), F.concat(state["found"], F.array(found)).alias("found"))
-
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("end"), none.alias("found")), onward, lambda state: state["found"])
+    size = lambda part: F.length(part["before"]) + F.length(part["match"])
+    ended = bound(parts, lambda known: F.arrays_zip(known.alias("part"), running(F.transform(known, size), lambda a, b: a + b).alias("end")))
+    placed = F.transform(
+        ended,
+        lambda one: F.struct(
+            (one["end"] - F.length(one["part"]["match"])).alias("start"),
+            one["part"]["match"].alias("match"),
+            F.right(one["part"]["before"], F.lit(CONTEXT)).alias("before"),
+        ),
+    )
     described = F.transform(
         placed,
         lambda one: F.struct(
@@ -206,15 +226,23 @@ def find(text: Column, weights: dict[tuple[str, object], float]) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; of overlapping ones the first counts."""
+    """``text`` with each span replaced by its kind in brackets; overlapping ones become one, of the first's kind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
 
-    def onward(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        added = F.concat(state["parts"], F.array(before, F.concat(F.lit("["), span["kind"], F.lit("]"))))
-        moved = F.struct((-span["end"]).alias("end"), added.alias("parts"))
-        return F.when(span["start"] >= state["end"], moved).otherwise(state)
+    def parted(ordered: Column) -> Column:
+        """The first of each group of overlapping spans, with where the group before ends; then the end of the last."""
+        reach = running(F.transform(ordered, lambda s: -s["end"]), lambda a, b: F.greatest(a, b))
+        marked = F.arrays_zip(ordered.alias("span"), F.concat(F.array(F.lit(0)), reach).alias("from"))
+        return F.filter(marked, lambda one: one["span"].isNull() | (one["span"]["start"] >= one["from"]))
+
+    # Texts are cut into blocks first, as finding a place in a string means counting from its start.
+    def put(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            inside = lambda k: F.substring(F.get(blocks, k), F.greatest(start - k * BLOCK, F.lit(0)) + 1, F.least(end - k * BLOCK, F.lit(BLOCK)) - F.greatest(start - k * BLOCK, F.lit(0)))
+            return F.when(end > start, F.array_join(F.transform(F.sequence((start / BLOCK).cast("int"), ((end - 1) / BLOCK).cast("int")), inside), "")).otherwise("")
+
+        mark = lambda one: F.coalesce(F.concat(F.lit("["), one["span"]["kind"], F.lit("]")), F.lit(""))
+        return F.array_join(F.transform(bound(ordered, parted), lambda one: F.concat(between(one["from"], F.coalesce(one["span"]["start"], F.length(text))), mark(one))), "")
 
-    whole = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, onward, whole)).otherwise(text)
+    blocks = F.transform(F.sequence(F.lit(0), (F.length(text) / BLOCK).cast("int")), lambda k: F.substring(text, k * BLOCK + 1, F.lit(BLOCK)))
+    return F.when(F.size(spans) > 0, bound(blocks, put)).otherwise(text)
