@@ -10,7 +10,6 @@ training rows carry; codes that ``FAMILIES`` doesn't list form families of their
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -33,7 +32,12 @@ FAMILIES = {
     "uralic": "et fi hu",
 }
 UNKNOWN = "und"
-_has_letter = re.compile(r"[^\W\d_]").search
+
+
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 #: Bytes of letters stay, all others become a space.
 _LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], "u4")
 

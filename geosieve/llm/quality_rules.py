@@ -187,7 +187,8 @@ def with_counts(described: DataFrame, text: str) -> DataFrame:
 def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limits = Limits(), language: str | None = None) -> DataFrame:
     """``docs`` with its counts, both distances, ``base_failed`` and the verdict ``kept``.
 
-    With a ``language`` column, distances only decide on texts whose language is ``known``.
+    Texts are compared with the nearest reference. With a ``language`` column, distances don't decide
+    on texts in a language that isn't ``known``; texts of null language are judged.
     """
     common = sorted({word for reference in known.values() for word in reference.words})
     needed = wrapped(docs, text=text, language=F.col(language) if language else F.lit(None).cast("string"))
@@ -200,6 +201,6 @@ def judge(docs: DataFrame, text: str, known: dict[str, Reference], limits: Limit
     strange = F.col("character_distance") > limits.character_distance + limits.character_slack * chance
     wordless = F.col("word_distance") > limits.word_distance + limits.word_slack * chance
     wordless = (F.col("n_words") >= limits.min_words_judged) & wordless
-    fits = F.coalesce(F.col("language").isin(*known), F.lit(False)) if language else F.lit(True)
+    fits = F.coalesce(F.col("language").isin(*known), F.lit(True))
     staged = staged.withColumn("base_failed", few | repeats)
     return unwrapped(staged.withColumn("kept", ~(F.col("base_failed") | fits & (strange | wordless))), ADDED)

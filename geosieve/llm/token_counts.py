@@ -88,7 +88,7 @@ class TokenCounter:
         if len(text) > self.chunk:
             return self.count_huge(text)
         words = text.split(" ")
-        if not self.words_split or "" in words:  # several spaces may form one token
+        if not self.words_split or "" in words or SPACE in text:  # several spaces may form one token
             return len(self.library.encode(text))
         known = self.words
         counts = [known.get(word) for word in words]

@@ -60,6 +60,33 @@ def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     assert [row.text for row in redacted[1:]] == [None, "nothing"]
 
 
+def test_overlapping_spans_are_redacted_whole(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for k in range(60):
+        text = "".join(rng.choice(list("ab \U0001f600é\n"), rng.integers(0, 60 if k % 3 else 20000)))
+        starts = rng.integers(0, len(text) + 1, rng.integers(0, 8))
+        spans = [(str(rng.choice(["x", "y"])), int(at), int(min(len(text), at + rng.integers(1, 9)))) for at in starts if at < len(text)]
+        rows.append((k, text, spans))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans array<struct<kind:string,start:int,end:int>>")
+    found = {row.doc_id: row.text for row in docs.select("doc_id", pii.redact(F.col("text"), F.col("spans")).alias("text")).collect()}
+    for doc_id, text, spans in rows:
+        want, end = [], 0
+        for start, stop, kind in sorted(((start, stop, kind) for kind, start, stop in spans), key=lambda s: (s[0], -s[1], s[2])):
+            if start >= end:
+                want += [text[end:start], f"[{kind}]"]
+            end = max(end, stop)
+        assert found[doc_id] == "".join(want) + text[end:]
+
+
+def test_texts_with_very_many_numbers(spark):
+    text = " ".join(f"10.1.2.{k % 300} {k}" for k in range(60000))
+    docs = texts(spark, [text])
+    found = docs.select(pii.find(F.col("text"), {("", None): -9.0}).alias("found")).select("found", pii.redact(F.lit(text), F.col("found")).alias("clean")).first()
+    assert [f"{span.kind}:{span.start}:{span.end}" for span in found.found] == plain_spans(text)
+    assert found.clean == re.sub(r"10\.1\.2\.(?:1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])(?= )", "[ip]", text)
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -87,12 +114,12 @@ def test_clean_texts_of_any_language_are_kept(spark):
     common, rare = "i w na z do nie jest to o po od za przez dla oraz jak".split(), [f"s{a}{b}owo" for a in "abcdefgh" for b in "klmnoprt"]
     text = lambda: " ".join(str(rng.choice(common if rng.random() < 0.4 else rare)) for _ in range(300))
     english = " ".join(f"the {word} of a {word}s and" for word in rare)
-    rows = [(k, text(), "pl") for k in range(40)] + [(k, english, "en") for k in range(40, 60)] + [(60, text(), "xx"), (61, text(), None), (62, "zq" + " zq".join(map(str, range(300))), "pl")]
+    rows = [(k, text(), "pl") for k in range(40)] + [(k, english, "en") for k in range(40, 60)] + [(60, text(), "xx"), (61, text(), None), (62, "zq" + " zq".join(map(str, range(300))), "pl"), (63, "zq" + " zq".join(map(str, range(300))), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     known = quality_rules.references(docs, "text", "lang")
     assert set(known) == {"en", "pl"}
     judged = quality_rules.judge(docs, "text", known, language="lang").collect()
-    assert [row.doc_id for row in judged if not row.kept] == [62]
+    assert [row.doc_id for row in judged if not row.kept] == [62, 63]
 
 
 def held_out_accuracy(found, column, want):
@@ -118,6 +145,8 @@ def test_odd_and_missing_texts_still_get_a_score_and_a_language(spark):
         found = docs.select(language.identify(F.col("text"), language.learn(rows, "doc_id", "text", "lang")).alias("found")).collect()
         assert [row.found.language for row in found[:4]] == ["und"] * 4
         assert [row.found.score for row in found[:4]] == [0] * 4
+    signs = texts(spark, ["½ ² ① Ⅷ _ 7"]).select(language.identify(F.col("text"), language.learn(docs, "doc_id", "text", "lang")).alias("found"))
+    assert signs.first().found.language == "und"
 
 
 def test_rules_fit_subdomains_and_the_longest_wins(spark):

@@ -14,6 +14,7 @@ from geosieve.llm import bpe, packing, token_counts
 TEXTS = [
     None, "", " ", "\n\t ", "Plain words, twice. Plain words, twice.", "naïve café — 東京 \U0001f600‍\U0001f525 ﬁ", "a\x00b﻿",
     "<s> </s> <unk> <|endoftext|> [CLS]", "  two  spaces\r\n", "x" * 5000, "ab" * 3000 + " " + "é" * 999, "12345 " * 400, "word " * 3000,
+    "a▁ \nb▁▁ c ▁", "a" + " " * 300000 + "b", "\n" * 300000 + " b" + "\t" * 20000 + "<|endoftext|>" + " " * 20000 + "c", " " * 1500000,
 ]
 
 
