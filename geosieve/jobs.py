@@ -22,7 +22,7 @@ from geosieve.plans.flagging import CLEAN_OUT, FLAGGED_OUT, FlagPlan
 from geosieve.session import work_path
 from geosieve.sources import tables
 from geosieve.sources.ledger import ledger_rejections, read_ledger
-from geosieve.sources.tracks import CSV_OPTIONS, write_clean_csv
+from geosieve.sources.tracks import WRITE_OPTIONS, write_clean_csv
 from geosieve.sources.versioned import write_parquet_version
 
 BACKFILL_FIRST_AS_OF = _dt.date(2024, 3, 5)
@@ -297,7 +297,7 @@ def clean_requested_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         .sortWithinPartitions("request_id", "id", "datetime")
         .write.mode("errorifexists")
         .partitionBy("request_id")
-        .options(**CSV_OPTIONS)
+        .options(**WRITE_OPTIONS)
         .csv(new_version(work_path(spark, "requested_tracks_csv")))
     )
     return stored.select("request_id", "id_valid", *CLEAN_OUT)

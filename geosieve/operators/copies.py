@@ -8,6 +8,8 @@ are re-expanded only for row-level outputs, in bounded chunks spread over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ def collapse_copies(df: DataFrame, weight: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def spread_copies(df: DataFrame, weight: str = "copies", chunk: int = SCALE.copies_chunk) -> DataFrame:
+def spread_copies(df: DataFrame, weight: str = "copies", chunk: int = SCALE.copies_chunk, by: Sequence[str] = ()) -> DataFrame:
     """Expand every weighted row of ``df`` into ``weight`` rows, spreading heavy rows over tasks.
 
     Rows are cut into pieces of at most ``chunk`` rows, the pieces are hash-distributed over
-    the shuffle partitions, and only then exploded. Meant for the (usually small) share of
-    rows that stand for several identical reports.
+    the shuffle partitions, and only then exploded. They are dealt by the columns ``by`` (all by
+    default), so that columns nobody asks for need not travel.
     """
     w = F.col(weight)
     cols = [c for c in df.columns if c != weight]
@@ -32,7 +34,7 @@ def spread_copies(df: DataFrame, weight: str = "copies", chunk: int = SCALE.copi
         *cols, w.alias("_w"), F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(w / F.lit(chunk)) - 1)).alias("_piece")
     )
     pieces = pieces.withColumn("_n", F.least(F.lit(chunk).cast("long"), F.col("_w") - F.col("_piece") * chunk))
-    spread = pieces.repartition(*cols, "_piece")
+    spread = pieces.repartition(*(by or cols), "_piece")
     return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i")).select(*cols)
 
 

@@ -109,8 +109,9 @@ class FlagPlan:
         marked = rows.join(cells, rows["geo"] == cells["_cell"], "left")
         return marked.withColumn("is_stacked", F.when(F.col("_cell").isNotNull(), 1).otherwise(0)).drop("_cell")
 
-    def _detail(self, rows: DataFrame, split_head: bool) -> DataFrame:
-        """Weighted report rows with every flag and intermediate value.
+    @cached_property
+    def detail_weighted(self) -> DataFrame:
+        """Every flag and intermediate value per distinct report part, with ``copies``.
 
         Each distinct report becomes one or two parts: the minute's first report (weight 1)
         and the rest of its copies, which repeat the first in the same minute.
@@ -123,7 +124,7 @@ class FlagPlan:
             "day_diff", "min_diff", "minute_replay", "week_start", "infected_regions", "first_created_at",
             "last_created_at",
         ]
-        rows = minute_key(rows)
+        rows = minute_key(self.weighted)
         t = minute_key(self.timeline).select(*[c for c in cols if c != "datetime"])
         t = t.withColumnRenamed("rows", "minute_rows")
         d = rows.join(t, ["id", "_minute", "_no_minute"], "inner")
@@ -132,18 +133,15 @@ class FlagPlan:
         is_head = same_ingest & _same("supply_id", "head.supply_id") & _same("ping_id", "head.ping_id")
         is_head = is_head & _same("geo", "head.geo") & _same("country", "head.country")
         d = d.withColumns({"is_late": F.when(same_ingest, 0).otherwise(1), "_is_head": is_head})
-        if split_head:
-            parts = F.when(
-                F.col("_is_head"),
-                F.array(
-                    F.struct(F.lit(1).cast("long").alias("w"), F.lit(True).alias("h")),
-                    F.struct((F.col("copies") - 1).alias("w"), F.lit(False).alias("h")),
-                ),
-            ).otherwise(F.array(F.struct(F.col("copies").alias("w"), F.lit(False).alias("h"))))
-            d = d.withColumn("_part", F.explode(parts)).where(F.col("_part.w") > 0)
-            d = d.withColumns({"copies": F.col("_part.w"), "_head": F.col("_part.h")}).drop("_part")
-        else:
-            d = d.withColumn("_head", F.col("_is_head"))
+        parts = F.when(
+            F.col("_is_head"),
+            F.array(
+                F.struct(F.lit(1).cast("long").alias("w"), F.lit(True).alias("h")),
+                F.struct((F.col("copies") - 1).alias("w"), F.lit(False).alias("h")),
+            ),
+        ).otherwise(F.array(F.struct(F.col("copies").alias("w"), F.lit(False).alias("h"))))
+        d = d.withColumn("_part", F.explode(parts)).where(F.col("_part.w") > 0)
+        d = d.withColumns({"copies": F.col("_part.w"), "_head": F.col("_part.h")}).drop("_part")
         head = F.col("_head")
         dated = F.col("datetime").isNotNull()
         d = d.withColumns(
@@ -165,19 +163,10 @@ class FlagPlan:
         )
         return self._stacked(d.drop("_is_head", "_minute", "_no_minute", "infected_regions", "head"))
 
-    @cached_property
-    def detail_weighted(self) -> DataFrame:
-        """Every flag and intermediate value per distinct report part, with ``copies``."""
-        single = self._detail(self.weighted.where(F.col("copies") == 1), split_head=False)
-        multi = self._detail(self.weighted.where(F.col("copies") > 1), split_head=True)
-        return single.unionByName(multi)
-
     @cached_property
     def detail(self) -> DataFrame:
         """Every flag and intermediate value, one row per gated report."""
-        single = self._detail(self.weighted.where(F.col("copies") == 1), split_head=False).drop("copies")
-        multi = spread_copies(self._detail(self.weighted.where(F.col("copies") > 1), split_head=True))
-        return single.unionByName(multi)
+        return spread_copies(self.detail_weighted, by=("id", "datetime", "created_at", "ping_id"))
 
     # ---- outputs --------------------------------------------------------------------------
     @cached_property

@@ -1,5 +1,7 @@
 """Physical-plan checks: pruned scans, no Python evaluation, size-checked broadcasts."""
 
+import re
+
 from geosieve import jobs
 from geosieve.plans.flagging import FlagPlan
 
@@ -15,6 +17,16 @@ def test_flagging_stays_in_the_jvm(spark, data_root):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_reports_are_read_and_flagged_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    flagged = FlagPlan(jobs._pings(spark, d), jobs._cells(spark, d)).flagged()
+    flagged.collect()
+    text = _plan_text(flagged)
+    text = text[: text.index("Initial Plan")] if "Initial Plan" in text else text
+    assert len(re.findall(r"\bWindow \[", text)) == 5
+    assert len([line for line in text.split("\n") if "FileScan parquet" in line and "pings.parquet" in line]) == 1
+
+
 def test_gate_scan_reads_only_tested_columns(spark, data_root):
     d = f"{data_root}/sf0.001"
     text = _plan_text(jobs.gate_rejections(spark, d))
