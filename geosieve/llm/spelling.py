@@ -51,14 +51,20 @@ def group_of(letters: np.ndarray) -> np.ndarray:
 
 
 def letter_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word holds each letter group, and its two first and two last letters as numbers."""
+    """How often each word holds each letter group, and checksums of its first and last half.
+
+    There are two checksums of each half: of half the word's length, and of half of one letter less.
+    """
     lengths = np.array(list(map(len, words)))
     letters = np.frombuffer("".join(words).encode("utf-32-le"), "u4").astype(np.int64)
     rows = np.repeat(np.arange(len(words)), lengths)
     counts = np.bincount(rows * len(GROUPS) + group_of(letters), minlength=len(words) * len(GROUPS))
     end = np.cumsum(lengths)
-    edges = np.stack([letters[end - lengths] << 8 | letters[end - lengths + 1], letters[end - 2] << 8 | letters[end - 1]])
-    return np.minimum(counts, np.iinfo(np.int16).max).astype(np.int16).reshape(len(words), len(GROUPS)), edges
+    start, place = end - lengths, np.arange(len(letters)) - (end - lengths)[rows]
+    mix = np.random.default_rng(0).integers(1, 1 << 62, lengths.max())
+    first, last = [np.append(0, np.cumsum(letters * mix[at])) for at in (place, lengths[rows] - 1 - place)]  # these may wrap around
+    halves = [part for half in (lengths // 2, (lengths - 1) // 2) for part in (first[start + half] - first[start], last[end] - last[end - half])]
+    return np.minimum(counts, np.iinfo(np.int16).max).astype(np.int16).reshape(len(words), len(GROUPS)), np.stack(halves)
 
 
 def near(a: str, b: str) -> bool:
@@ -76,7 +82,8 @@ def near_pairs(words: list[str], leaves: np.ndarray, top: int = 0) -> Iterator[t
     a stretch of rows that agree up to its level. All words go down together, each with what is left
     of its surplus and deficit.
     """
-    counts, (head, tail) = letter_counts(words)
+    counts, (head, tail, short_head, short_tail) = letter_counts(words)
+    alike = lambda half, short, a, b: (half[a] == half[b]) | (half[a] == short[b]) | (short[a] == half[b])
     leaves = leaves[np.lexsort(counts[leaves].T[::-1])]
     sorted_counts = counts[leaves]
     change = counts[:, :top].astype(np.int64) - sorted_counts[0, :top]
@@ -86,12 +93,15 @@ def near_pairs(words: list[str], leaves: np.ndarray, top: int = 0) -> Iterator[t
     while stack:
         level, low, high, visitors, surplus, deficit = stack.pop()
         if level == len(GROUPS) or (high - low) * len(visitors) <= BLOCK:
-            # One change leaves the first two or the last two letters as they are.
+            # One change leaves the first or the last half of the shorter word as it is.
             rows = max(1, BLOCK // (high - low))
             for k in range(0, len(visitors), rows):
                 some, those = visitors[k : k + rows, None], leaves[None, low:high]
-                at, leaf = np.nonzero((head[some] == head[those]) | (tail[some] == tail[those]))
-                for a, b in zip(some[at, 0].tolist(), those[0, leaf].tolist()):
+                at, leaf = np.nonzero(alike(head, short_head, some, those) | alike(tail, short_tail, some, those))
+                at, leaf = some[at, 0], those[0, leaf]
+                more = counts[at] - counts[leaf]  # the levels that were left out
+                fits = (np.maximum(more, 0).sum(axis=1) <= 1) & (np.maximum(-more, 0).sum(axis=1) <= 1)
+                for a, b in zip(at[fits].tolist(), leaf[fits].tolist()):
                     if near(words[a], words[b]):
                         yield a, b
             continue
