@@ -60,6 +60,7 @@ class ScaleConfig:
     """Limits that decide between broadcast and shuffle plans, and split hot groups."""
 
     broadcast_max_rows: int = 1_000_000  # a side is broadcast only when counted below this
+    device_buckets: int = 256  # stored tables that are refreshed by device are cut into this many parts
     copies_chunk: int = 10_000  # a group of identical reports is re-expanded in chunks of this
 
 

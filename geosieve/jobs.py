@@ -7,23 +7,25 @@ under the session's checkpoint folder (see :func:`geosieve.session.work_path`).
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosieve.config import INFLOW
+from geosieve.config import INFLOW, InflowConfig
 from geosieve.operators import gate as gate_ops
 from geosieve.operators import inflow as inflow_ops
 from geosieve.plans import inflow_report as inflow_plans
-from geosieve.plans import origins, reports, scenarios
+from geosieve.plans import origins, refresh, reports, scenarios
 from geosieve.plans import requests as request_plans
 from geosieve.plans.flagging import CLEAN_OUT, FLAGGED_OUT, FlagPlan
 from geosieve.session import work_path
 from geosieve.sources import tables
 from geosieve.sources.ledger import ledger_rejections, read_ledger
 from geosieve.sources.tracks import WRITE_OPTIONS, write_clean_csv
-from geosieve.sources.versioned import write_parquet_version
+from geosieve.sources.versioned import new_version, write_parquet_version
 
 BACKFILL_FIRST_AS_OF = _dt.date(2024, 3, 5)
 BACKFILL_LAST_AS_OF = _dt.date(2024, 4, 1)
@@ -51,6 +53,14 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_feed_registry(spark, tables.table_path(data_dir, "feed_registry"))
 
 
+def _run(as_of: _dt.date) -> InflowConfig:
+    return dataclasses.replace(INFLOW, as_of=as_of)
+
+
+def _ledger(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    return inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir), _run(as_of))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_device_requests(spark, tables.table_path(data_dir, "device_requests"))
 
@@ -182,13 +192,23 @@ def flag_teleporting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- flagged and clean tables ----------------------------------------------------------------
-def flag_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag all gated reports and store the flagged table; returns the stored table."""
-    flagged = _plan(spark, data_dir).flagged()
+def flag_pings(spark: SparkSession, data_dir: str, devices: Sequence[str] | None = None, hashed: bool = False) -> DataFrame:
+    """Flag all gated reports, or those of some devices, and store the flagged table; returns the stored table."""
+    flagged = _plan(spark, data_dir, devices=devices, hashed=hashed).flagged()
     path = write_parquet_version(flagged, work_path(spark, "flagged_pings"))
     return spark.read.parquet(path).select(*FLAGGED_OUT)
 
 
+def refresh_device_flags(spark: SparkSession, data_dir: str, since: _dt.datetime = LAST_RELEASE) -> DataFrame:
+    """Store the flags of all reports ingested before ``since``, then bring them up to date with the later ones."""
+    pings, cells = _pings(spark, data_dir), _cells(spark, data_dir)
+    before = pings.where(F.col("created_at") < F.lit(since))
+    arrived = pings.where(F.col("created_at") >= F.lit(since))
+    base = new_version(work_path(spark, "refreshed_flags"))
+    refresh.refresh_device_flags(spark, base, before, before, cells)
+    return refresh.refresh_device_flags(spark, base, pings, arrived, cells)
+
+
 def flag_pings_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan(spark, data_dir, hashed=True).flagged()
 
@@ -209,9 +229,9 @@ def _exported(spark: SparkSession, clean: DataFrame, name: str) -> DataFrame:
     return stored
 
 
-def clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's clean track; also exported as CSV for analysts."""
-    return _exported(spark, _plan(spark, data_dir).clean(), "clean_pings")
+def clean_pings(spark: SparkSession, data_dir: str, devices: Sequence[str] | None = None, hashed: bool = False) -> DataFrame:
+    """The clean track of every device, or of some; also exported as CSV for analysts."""
+    return _exported(spark, _plan(spark, data_dir, devices=devices, hashed=hashed).clean(), "clean_pings")
 
 
 def write_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +310,6 @@ def clean_requested_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = write_parquet_version(out, work_path(spark, "requested_tracks"))
     stored = spark.read.parquet(path)
-    from geosieve.sources.versioned import new_version
-
     (
         stored.repartition("request_id")
         .sortWithinPartitions("request_id", "id", "datetime")
@@ -341,22 +359,22 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow_ops.delivery_calendar(_registry(spark, data_dir))
 
 
-def inflow_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def inflow_ledger(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
     """The ledger over the lookback window; also written as CSV for the run."""
     from geosieve.sources.ledger import write_ledger
 
-    ledger = inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir))
+    ledger = _ledger(spark, data_dir, as_of)
     write_ledger(ledger, work_path(spark, "inflow_ledger_csv"))
     return ledger
 
 
-def write_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ledger(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
     """Write the ledger CSV and return the rows read back from it."""
     from geosieve.sources.ledger import read_ledger_csv
     from geosieve.sources.ledger import write_ledger as write
 
     base = work_path(spark, "ledger_csv")
-    write(inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir)), base)
+    write(_ledger(spark, data_dir, as_of), base)
     return read_ledger_csv(spark, base)
 
 
@@ -371,48 +389,46 @@ def inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow_ops.inflow_matrix(read_ledger(_ledger_lines(spark, data_dir)))
 
 
-def inflow_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir))
-    return inflow_ops.inflow_baseline(ledger, INFLOW.last_day)
+def inflow_baseline(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    ledger = _ledger(spark, data_dir, as_of)
+    return inflow_ops.inflow_baseline(ledger, _run(as_of).last_day)
 
 
-def inflow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inflow_ops.inflow_anomalies(inflow_baseline(spark, data_dir)).select(
+def inflow_anomalies(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    return inflow_ops.inflow_anomalies(inflow_baseline(spark, data_dir, as_of)).select(
         "vendor_id", "recent_size", "baseline_mean", "baseline_std", "severity"
     )
 
 
-def inflow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    found = inflow_anomalies(spark, data_dir).where(F.col("severity").isNotNull())
+def inflow_messages(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    found = inflow_anomalies(spark, data_dir, as_of).where(F.col("severity").isNotNull())
     return found.select("vendor_id", "severity", inflow_ops.message().alias("message"))
 
 
-def readable_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def readable_size(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
     from geosieve.functions import readable_size as readable
 
-    ledger = inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir))
+    ledger = _ledger(spark, data_dir, as_of)
     return ledger.select("vendor_id", "delivery_date", "total_size", readable(F.col("total_size")).alias("readable"))
 
 
-def inflow_stack(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inflow_ops.inflow_stack(inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir)))
+def inflow_stack(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    return inflow_ops.inflow_stack(_ledger(spark, data_dir, as_of))
 
 
-def inflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def inflow_report(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
     return inflow_plans.inflow_report(
-        _listing(spark, data_dir), _registry(spark, data_dir), out_dir=work_path(spark, "inflow_report")
+        _listing(spark, data_dir), _registry(spark, data_dir), _run(as_of), out_dir=work_path(spark, "inflow_report")
     )
 
 
-def inflow_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir))
+def inflow_missing_days(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    ledger = _ledger(spark, data_dir, as_of)
     return ledger.where(F.col("total_files") == 0).select("vendor_id", "delivery_date")
 
 
-def vendor_inflow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inflow_ops.vendor_inflow_summary(
-        inflow_ops.inflow_ledger(_listing(spark, data_dir), _registry(spark, data_dir))
-    )
+def vendor_inflow_summary(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    return inflow_ops.vendor_inflow_summary(_ledger(spark, data_dir, as_of))
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,8 +449,6 @@ def inflow_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs over the backfill days, each merged into one ledger history."""
-    from geosieve.sources.versioned import new_version
-
     base = new_version(work_path(spark, "ledger_history"))
     history = inflow_plans.run_ledger_history(
         spark, _listing(spark, data_dir), _registry(spark, data_dir), BACKFILL_FIRST_AS_OF, BACKFILL_LAST_AS_OF, base
@@ -445,7 +459,6 @@ def ledger_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------------------------
 def stream_flag_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the report table as a stream until every file is processed; returns the table."""
-    from geosieve.sources.versioned import new_version
     from geosieve.streaming import flags as stream_flags
 
     run = new_version(work_path(spark, "stream_flag_pings"))
@@ -456,7 +469,6 @@ def stream_flag_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gate_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    from geosieve.sources.versioned import new_version
     from geosieve.streaming import counts
 
     run = new_version(work_path(spark, "stream_gate_rejections"))
@@ -466,7 +478,6 @@ def stream_gate_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_inflow_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    from geosieve.sources.versioned import new_version
     from geosieve.streaming import counts
 
     run = new_version(work_path(spark, "stream_inflow_ledger"))

@@ -100,7 +100,11 @@ def daily_totals(attributed: DataFrame) -> DataFrame:
 
 def inflow_ledger(listing: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW) -> DataFrame:
     """Files and bytes per vendor and calendar day, with explicit zero days."""
-    totals = daily_totals(attribute_deliveries(listing, registry, cfg))
+    return calendar_ledger(daily_totals(attribute_deliveries(listing, registry, cfg)), registry, cfg)
+
+
+def calendar_ledger(totals: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW) -> DataFrame:
+    """:func:`daily_totals` on the calendar of the lookback window; days without files are zero."""
     cal = delivery_calendar(registry, cfg)
     led = cal.join(totals, ["vendor_id", "delivery_date"], "left")
     zero = F.lit(0).cast("long")

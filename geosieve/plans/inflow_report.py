@@ -12,7 +12,7 @@ from geosieve.config import INFLOW, InflowConfig
 from geosieve.operators import inflow as ops
 from geosieve.operators.broadcast import broadcast_if_small
 from geosieve.sources.ledger import read_ledger, write_ledger
-from geosieve.sources.versioned import keyed_merge, new_version
+from geosieve.sources.versioned import keyed_merge, new_version, write_parquet_version
 
 
 def inflow_findings(ledger: DataFrame, cfg: InflowConfig = INFLOW) -> DataFrame:
@@ -28,9 +28,12 @@ def inflow_report(listing: DataFrame, registry: DataFrame, cfg: InflowConfig = I
 
     With ``out_dir`` the run also writes the ledger CSV, the findings as plain text (one line
     per vendor with a finding) and the stacked-chart bands, each as a new committed version
-    that replaces the previous run's output for readers.
+    that replaces the previous run's output for readers. The ledger is computed once and stored;
+    all outputs are made from the stored rows.
     """
     ledger = ops.inflow_ledger(listing, registry, cfg)
+    if out_dir is not None:
+        ledger = listing.sparkSession.read.parquet(write_parquet_version(ledger, f"{out_dir}/ledger_table"))
     found = inflow_findings(ledger, cfg)
     if out_dir is not None:
         write_ledger(ledger, f"{out_dir}/ledger")
@@ -115,17 +118,24 @@ def store_backfill(spark: SparkSession, results: DataFrame, base: str) -> DataFr
     )
 
 
-def upsert_ledger_history(spark: SparkSession, listing: DataFrame, registry: DataFrame, as_of: _dt.date, base: str,
+def upsert_ledger_history(spark: SparkSession, totals: DataFrame, registry: DataFrame, as_of: _dt.date, base: str,
                           cfg: InflowConfig = INFLOW) -> DataFrame:
-    """One daily run: compute that day's ledger and merge it into the history by (day, vendor)."""
-    ledger = ops.inflow_ledger(listing, registry, dataclasses.replace(cfg, as_of=as_of))
+    """One daily run: that day's ledger, from daily totals, merged into the history by (day, vendor)."""
+    ledger = ops.calendar_ledger(totals, registry, dataclasses.replace(cfg, as_of=as_of))
     return keyed_merge(spark, base, ledger, ["delivery_date", "vendor_id"])
 
 
 def run_ledger_history(spark: SparkSession, listing: DataFrame, registry: DataFrame, first_as_of: _dt.date,
                        last_as_of: _dt.date, base: str, cfg: InflowConfig = INFLOW) -> DataFrame:
-    """Daily runs for every as_of in order, each merged into the history as its own commit."""
+    """Daily runs for every as_of in order, each merged into the history as its own commit.
+
+    The listing is read once: its daily totals over all runs' windows are stored, and every run
+    takes its days from there.
+    """
+    span = dataclasses.replace(cfg, as_of=last_as_of, lookback_days=cfg.lookback_days + (last_as_of - first_as_of).days)
+    totals = ops.daily_totals(ops.attribute_deliveries(listing, registry, span))
+    totals = spark.read.parquet(write_parquet_version(totals, f"{base}/totals"))
     history = None
     for day in _as_of_dates(first_as_of, last_as_of):
-        history = upsert_ledger_history(spark, listing, registry, day, base, cfg)
+        history = upsert_ledger_history(spark, totals, registry, day, base, cfg)
     return history

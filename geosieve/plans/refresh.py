@@ -3,7 +3,7 @@
 Replays, infection and travel segments reach back in time, so a device's flags can change
 whenever it receives a report; they never change for devices without new reports. A refresh
 therefore recomputes exactly the devices with a new gated report, from all of their reports,
-and replaces their rows in the stored table in one keyed merge.
+and replaces their rows in the stored table, which is kept by device bucket.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geosieve.operators.gate import normalize_pings
 from geosieve.plans.flagging import FLAGGED_OUT, FlagPlan
-from geosieve.sources.versioned import keyed_merge
+from geosieve.sources.bucketed import merge_buckets
 
 
 def affected_devices(new_pings: DataFrame) -> DataFrame:
@@ -24,11 +24,10 @@ def refresh_device_flags(spark: SparkSession, stored_base: str, all_pings: DataF
                          cells: DataFrame) -> DataFrame:
     """Recompute the devices touched by ``new_pings`` and merge them into the stored table.
 
-    ``all_pings`` holds every report, old and new. Rows of untouched devices are carried over
-    unchanged; the merged table is committed as one new version. Rerunning with the same
-    inputs gives the same table. Returns the stored table after the merge.
+    ``all_pings`` holds every report, old and new. Buckets without a touched device keep their
+    files; all changes become visible at once. Rerunning with the same inputs gives the same
+    table. A table is first built by taking all reports for new ones. Returns the stored table.
     """
     touched = affected_devices(new_pings)
     plan = FlagPlan(all_pings, cells, devices=touched.withColumnRenamed("id", "id_input"))
-    merged = keyed_merge(spark, stored_base, plan.flagged(), ["id"], replaced=touched)
-    return merged.select(*FLAGGED_OUT)
+    return merge_buckets(spark, stored_base, plan.flagged(), "id", touched).select(*FLAGGED_OUT)

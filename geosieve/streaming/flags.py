@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from geosieve import schemas
 from geosieve.plans.refresh import affected_devices
 from geosieve.plans.flagging import FLAGGED_OUT, FlagPlan
-from geosieve.sources.versioned import committed_versions, keyed_merge, latest_version, read_latest_parquet, write_parquet_version
+from geosieve.sources.bucketed import merge_buckets, read_buckets
+from geosieve.sources.versioned import committed_versions, latest_version, write_parquet_version
 from geosieve.streaming.sources import file_stream
 
 DEVICE_BUCKETS = 64
@@ -58,7 +59,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
         part = spark.read.option("basePath", path).parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket")
         history = part if history is None else history.unionByName(part)
     plan = FlagPlan(history, cells, devices=touched.select(F.col("id").alias("id_input")))
-    keyed_merge(spark, f"{store}/flagged", plan.flagged(), ["id"], replaced=touched.select("id"))
+    merge_buckets(spark, f"{store}/flagged", plan.flagged(), "id", touched.select("id"))
 
 
 def start(spark: SparkSession, pings_path: str, cells: DataFrame, store: str, checkpoint: str,
@@ -75,4 +76,4 @@ def start(spark: SparkSession, pings_path: str, cells: DataFrame, store: str, ch
 
 def flagged_table(spark: SparkSession, store: str) -> DataFrame:
     """The current flagged table of a stream."""
-    return read_latest_parquet(spark, f"{store}/flagged", schemas.FLAGGED).select(*FLAGGED_OUT)
+    return read_buckets(spark, f"{store}/flagged", schemas.FLAGGED).select(*FLAGGED_OUT)

@@ -1,40 +1,50 @@
-"""Each query against its reference SQL in DuckDB, over the smallest tables and the odd ones."""
+"""Each query against its reference, over the smallest tables and the odd ones.
+
+The cleaning rules are compared with plain Python, report by report, and every other query with
+reference SQL in DuckDB; the SQL of reports on flags reads the reports that plain Python flagged.
+"""
+
+from functools import cache
+from hashlib import md5
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from geosieve import jobs
-from geosieve.plans import flagging_sql as fs
 from geosieve.plans import inflow_sql as ins
 from geosieve.plans import reports_sql as rs
-from tests.frames import diff, duck_rows, register_views, spark_rows
+from tests import plain_cleaning as plain
+from tests.frames import diff, duck_rows, register_views, rows_of, spark_rows
 
 TABLES = ["pings", "cluster_cells", "device_requests", "feed_registry", "listing", "ledger_lines"]
 
+# Jobs whose rows are the flagged reports, and those whose rows are the clean ones.
+FLAGGED = [
+    jobs.canonical_position,
+    jobs.flag_late,
+    jobs.flag_conflicted,
+    jobs.flag_stacked,
+    jobs.replay_groups,
+    jobs.replay_gaps,
+    jobs.flag_dupe,
+    jobs.flag_replay,
+    jobs.flag_infected,
+    jobs.hop_metrics,
+    jobs.travel_segments,
+    jobs.segment_stats,
+    jobs.flag_teleporting,
+    jobs.flag_pings,
+    jobs.stream_flag_pings,
+]
+CLEAN = [jobs.drop_flagged, jobs.clean_pings, jobs.write_clean_pings, jobs.previous_clean_position]
+
 CASES = {
-    "coordinate_precision": (jobs.coordinate_precision, fs.COORDINATE_PRECISION_SQL),
-    "quality_gate": (jobs.quality_gate, fs.QUALITY_GATE_SQL),
-    "normalize_pings": (jobs.normalize_pings, fs.NORMALIZE_PINGS_SQL),
-    "hash_device_ids": (jobs.hash_device_ids, fs.HASH_DEVICE_IDS_SQL),
-    "read_cluster_cells": (jobs.read_cluster_cells, fs.READ_CLUSTER_CELLS_SQL),
-    "canonical_position": (jobs.canonical_position, fs.CANONICAL_POSITION_SQL),
-    "flag_late": (jobs.flag_late, fs.FLAG_LATE_SQL),
-    "flag_conflicted": (jobs.flag_conflicted, fs.FLAG_CONFLICTED_SQL),
-    "flag_stacked": (jobs.flag_stacked, fs.FLAG_STACKED_SQL),
-    "replay_groups": (jobs.replay_groups, fs.REPLAY_GROUPS_SQL),
-    "replay_gaps": (jobs.replay_gaps, fs.REPLAY_GAPS_SQL),
-    "flag_dupe": (jobs.flag_dupe, fs.FLAG_DUPE_SQL),
-    "flag_replay": (jobs.flag_replay, fs.FLAG_REPLAY_SQL),
-    "flag_infected": (jobs.flag_infected, fs.FLAG_INFECTED_SQL),
-    "hop_metrics": (jobs.hop_metrics, fs.HOP_METRICS_SQL),
-    "travel_segments": (jobs.travel_segments, fs.TRAVEL_SEGMENTS_SQL),
-    "segment_stats": (jobs.segment_stats, fs.SEGMENT_STATS_SQL),
-    "flag_teleporting": (jobs.flag_teleporting, fs.FLAG_TELEPORTING_SQL),
-    "flag_pings": (jobs.flag_pings, fs.FLAG_PINGS_SQL),
-    "flag_pings_hashed": (jobs.flag_pings_hashed, fs.FLAG_PINGS_HASHED_SQL),
-    "drop_flagged": (jobs.drop_flagged, fs.DROP_FLAGGED_SQL),
-    "clean_pings": (jobs.clean_pings, fs.CLEAN_PINGS_SQL),
-    "previous_clean_position": (jobs.previous_clean_position, fs.PREVIOUS_CLEAN_POSITION_SQL),
+    "coordinate_precision": (jobs.coordinate_precision, rs.COORDINATE_PRECISION_SQL),
+    "quality_gate": (jobs.quality_gate, rs.QUALITY_GATE_SQL),
+    "normalize_pings": (jobs.normalize_pings, rs.NORMALIZE_PINGS_SQL),
+    "hash_device_ids": (jobs.hash_device_ids, rs.HASH_DEVICE_IDS_SQL),
+    "read_cluster_cells": (jobs.read_cluster_cells, rs.READ_CLUSTER_CELLS_SQL),
     "supplier_flag_scorecard": (jobs.supplier_flag_scorecard, rs.SUPPLIER_FLAG_SCORECARD_SQL),
     "device_flag_summary": (jobs.device_flag_summary, rs.DEVICE_FLAG_SUMMARY_SQL),
     "daily_flag_counts": (jobs.daily_flag_counts, rs.DAILY_FLAG_COUNTS_SQL),
@@ -55,8 +65,7 @@ CASES = {
     "select_devices": (jobs.select_devices, rs.SELECT_DEVICES_SQL),
     "validate_requested_ids": (jobs.validate_requested_ids, rs.VALIDATE_REQUESTED_IDS_SQL),
     "clean_requested_devices": (jobs.clean_requested_devices, rs.CLEAN_REQUESTED_DEVICES_SQL),
-    "stream_flag_pings": (jobs.stream_flag_pings, rs.STREAM_FLAG_PINGS_SQL),
-    "stream_gate_rejections": (jobs.stream_gate_rejections, rs.STREAM_GATE_REJECTIONS_SQL),
+    "stream_gate_rejections": (jobs.stream_gate_rejections, rs.GATE_REJECTIONS_SQL),
     "list_deliveries": (jobs.list_deliveries, ins.LIST_DELIVERIES_SQL),
     "attribute_deliveries": (jobs.attribute_deliveries, ins.ATTRIBUTE_DELIVERIES_SQL),
     "unattributed_objects": (jobs.unattributed_objects, ins.UNATTRIBUTED_OBJECTS_SQL),
@@ -79,16 +88,32 @@ CASES = {
     "stream_inflow_ledger": (jobs.stream_inflow_ledger, ins.STREAM_INFLOW_LEDGER_SQL),
 }
 
-ODD_CASES = ["flag_pings", "clean_pings", "flag_late", "replay_groups", "hop_metrics", "segment_stats",
-             "gate_rejections", "inflow_report", "ledger_findings", "unattributed_objects", "clean_requested_devices"]
+ODD_CASES = ["supplier_flag_scorecard", "segment_table", "infection_groups", "gate_rejections", "inflow_report",
+             "ledger_findings", "unattributed_objects", "clean_requested_devices"]
 
 
-def _check(spark, data_dir, name):
-    job, sql = CASES[name]
-    df = job(spark, data_dir)
+def _database(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     register_views(con, data_dir, TABLES)
+    return con
+
+
+@cache
+def _plain(data_dir):
+    """The flagged and the clean reports by plain Python."""
+    con = _database(data_dir)
+    pings = con.execute("SELECT * FROM pings").to_arrow_table().to_pylist()
+    cells = {cell for (cell,) in con.execute("SELECT specific_geo FROM cluster_cells").fetchall()} - {None}
+    return plain.flagged(pings, cells), plain.clean(pings, cells)
+
+
+def _check(spark, data_dir, name):
+    job, sql = CASES[name]
+    df = job(spark, data_dir)
+    con = _database(data_dir)
+    for view, rows in zip(("flagged", "clean"), _plain(data_dir)):
+        con.register(view, pa.Table.from_pylist([{k: v for k, v in r.items() if k not in ("main", "source")} for r in rows]))
     got, want = spark_rows(df), duck_rows(con, sql, df.columns)
     assert got == want, diff(got, want)
 
@@ -101,3 +126,19 @@ def test_smallest_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_odd_tables(spark, data_root, name):
     _check(spark, f"{data_root}/odd", name)
+
+
+@pytest.mark.parametrize("job", FLAGGED + CLEAN, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cleaning_rules(spark, data_root, folder, job):
+    flagged, clean = _plain(f"{data_root}/{folder}")
+    df = job(spark, f"{data_root}/{folder}")
+    got, want = spark_rows(df), rows_of(clean if job in CLEAN else flagged, df.columns, 6)
+    assert got == want, diff(got, want)
+
+
+def test_hashed_devices(spark, data_root):
+    flagged, _ = _plain(f"{data_root}/sf0.001")
+    df = jobs.flag_pings_hashed(spark, f"{data_root}/sf0.001")
+    hashed = [r | {"id": md5(r["id"].encode()).hexdigest()} for r in flagged]
+    assert spark_rows(df) == rows_of(hashed, df.columns, 6)

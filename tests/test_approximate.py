@@ -3,7 +3,7 @@
 import duckdb
 
 from geosieve import jobs
-from geosieve.plans.flagging_sql import GATE_TESTS
+from geosieve.plans.reports_sql import GATE_TESTS
 
 
 def test_daily_devices_within_bounds(spark, data_root):

@@ -1,4 +1,4 @@
-"""Flagging on generated reports dense in collisions, checked against the per-device SQL.
+"""Flagging on generated reports dense in collisions, checked against plain Python.
 
 The generator packs few devices into few minutes and places, with exact copies, undated
 reports, null suppliers and odd coordinates, so every rule and tie path is exercised.
@@ -7,14 +7,12 @@ reports, null suppliers and odd coordinates, so every rule and tie path is exerc
 import datetime as dt
 import random
 
-import duckdb
-import pandas as pd
 import pytest
 
 from geosieve import schemas
 from geosieve.plans.flagging import FlagPlan
-from geosieve.plans.flagging_sql import CLEAN_PINGS_SQL, FLAG_PINGS_SQL
-from tests.frames import diff, duck_rows, spark_rows
+from tests import plain_cleaning as plain
+from tests.frames import diff, rows_of, spark_rows
 
 
 def _reports(seed: int, n: int = 400):
@@ -52,17 +50,10 @@ def test_generated_reports(spark, seed):
     pings = spark.createDataFrame(rows, schemas.PINGS).repartition(3)
     cells = spark.createDataFrame([("dr5regw4",), ("dr5regw4",)], schemas.CLUSTER_CELLS)
     plan = FlagPlan(pings, cells)
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    con.register("pings_df", pd.DataFrame(rows, columns=[f.name for f in schemas.PINGS.fields]))
-    con.execute("CREATE VIEW pings AS SELECT * FROM pings_df")
-    con.execute("CREATE VIEW cluster_cells AS SELECT 'dr5regw4' AS specific_geo UNION ALL SELECT 'dr5regw4'")
-    flagged = plan.flagged()
-    got, want = spark_rows(flagged), duck_rows(con, FLAG_PINGS_SQL, flagged.columns)
-    assert got == want, diff(got, want)
-    clean = plan.clean()
-    got, want = spark_rows(clean), duck_rows(con, CLEAN_PINGS_SQL, clean.columns)
-    assert got == want, diff(got, want)
+    named = [dict(zip(schemas.PINGS.names, row)) for row in rows]
+    for found, reference in ((plan.flagged(), plain.flagged), (plan.clean(), plain.clean)):
+        got, want = spark_rows(found), rows_of(reference(named, {"dr5regw4"}), found.columns, 6)
+        assert got == want, diff(got, want)
 
 
 def test_laws(spark):

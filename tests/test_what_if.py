@@ -27,7 +27,7 @@ def reports(seed, n=700):
         when = None if rnd.random() < 0.03 else dt.datetime(2024, 3, 4) + dt.timedelta(days=rnd.choice([0, 1, 2, 7, 21]), minutes=rnd.randrange(0, 1440, 5), seconds=rnd.randint(0, 59))
         created = (when or dt.datetime(2024, 3, 4)) + dt.timedelta(minutes=rnd.choice([1, 1, 5, 30000]))
         row = (rnd.randint(1, 99), rnd.choices([None, 10, 20, 30], [1, 9, 6, 2])[0], rnd.choices(devices, [6, 6, 2, 1, 1])[0], when,
-               rnd.choice(["dr5regw31", "dr5regw5", "dr5regw4x", "dr5re", None]) if rnd.random() < 0.3 else "dr5regw5", "US", lat, lon, created, rnd.choices([5.0, 2500.0], [9, 1])[0])
+               rnd.choice(["dr5regw31", "dr5regw5", "dr5regw4x", "dr5re", None]) if rnd.random() < 0.3 else "dr5regw5", "US", lat, lon, created, rnd.choices([5.0, 2500.0], [9, 1])[0])
         rows += [row] * rnd.choices([1, 3], [15, 1])[0]
     return rows + [(1, 40, "dddd", None, None, None, 1.5, 2.5, created, None)]
 
@@ -112,5 +112,5 @@ def test_outcomes_of_requests(spark, case):
 def test_empty_tables_give_empty_results(spark):
     pings, cells = (table.where("false") for table in tables(spark, reports(3, 5)))
     for found in (scenarios.supplier_removal_effect(pings, cells), scenarios.clean_track_changes(pings, cells, dt.datetime(2024, 3, 12)),
-                  origins.replay_sources(pings), origins.cluster_cell_candidates(pings, cells)):
+                  origins.replay_sources(pings), origins.cluster_cell_candidates(pings, cells)):
         assert found.count() == 0 == normalize_pings(pings).count()
