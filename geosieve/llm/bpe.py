@@ -26,6 +26,8 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from geosieve.llm.memo import Memo
 
@@ -67,6 +69,12 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     return 1 + max(reach.values(), default=0)
 
 
+# Characters outside the blocks whose letters, digits and marks are the same in all recent versions of
+# Unicode. Python's tables and the library's may differ on them, so the library normalises and
+# splits texts that hold one.
+_UNSETTLED = re.compile("[^\x00-\u052f\u2000-\u207f\u20a0-\u2bff\u3000-\u30ff\u4e00-\u9fef\uac00-\ud7a3\U0001f300-\U0001faff]").search
+
+
 class BpeCodec:
     """A vocabulary file of the ``tokenizers`` library whose splitter drops white space."""
 
@@ -80,6 +88,8 @@ class BpeCodec:
         self.lower = any(s["type"] == "Lowercase" for s in steps)
         self.compose = any(s["type"] == "NFC" for s in steps)
         self.pieces = regex.compile(splitter["pattern"]["Regex"]).findall
+        self.normalized = Tokenizer.from_str(definition).normalizer.normalize_str
+        self.split = Split(Regex(splitter["pattern"]["Regex"]), "removed", invert=True).pre_tokenize_str
         self.suffix = model["end_of_word_suffix"] or ""
         self.ids = model["vocab"]
         merges = [tuple(m) for m in model["merges"]]
@@ -187,6 +197,8 @@ class BpeCodec:
         return found
 
     def encode_plain(self, text: str) -> bytes:
+        if _UNSETTLED(text):
+            return b"".join(self.encode_part(part) for part, _ in self.split(self.normalized(text)))
         if self.compose:
             text = unicodedata.normalize("NFC", text)
         if self.lower:  # each character by itself, so a capital sigma is never a final one

@@ -38,7 +38,7 @@ PERSONAL = [
     "Write to jo.doe+x@example.co.uk or a@b, or @c.d!", "\U0001f600 é 10.0.0.1 and 300.1.1.1, 1.2.3.4.5, 01.02.03.255",
     "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "4111-1111-1111-1111-4111", "call +49 (30) 1234567. or +1 2", "+1234567890123456 x",
     "a@b.c@d.e 1.1.1.1@x.y", "first 4111111111111111 last",
-]
+]
 
 
 def test_strict_personal_data_equals_plain_patterns(spark, tmp_path):
@@ -153,13 +153,13 @@ def test_rules_fit_subdomains_and_the_longest_wins(spark):
     urls = [
         "http://Example.ORG/es/a?b", "https://a.example.org/en/12#x", "http://example.org/EN/1", "http://notexample.org/", "x://shop.com/de/1",
         "x://shop.com/fr/1", "x://shop.com", "no scheme", None, "", "://net?a/b", "http://x.org\n/a",
-    ]
+    ]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("input"))
     rules = [url_filter.Rule.parse(line) for line in queries.URL_RULES]
     found = sorted(url_filter.judge(pages, "url", rules).collect())
     assert [(row.rule, row.verdict) for row in found[:7]] == [
         ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"), ("org/", "allow"), ("com/de/", "block"), ("com/fr/", "allow"), (None, "allow"),
-    ]
+    ]
     assert [(row.host, row.path) for row in found[:2]] == [("example.org", "/es/a"), ("a.example.org", "/en/12")]
     assert [(row.host, row.path, row.rule) for row in found[7:11]] == [("", "", None)] * 3 + [("net", "", None)]
 

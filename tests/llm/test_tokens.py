@@ -15,7 +15,7 @@ TEXTS = [
     None, "", " ", "\n\t ", "Plain words, twice. Plain words, twice.", "naïve café — 東京 \U0001f600‍\U0001f525 ﬁ", "a\x00b﻿",
     "<s> </s> <unk> <|endoftext|> [CLS]", "  two  spaces\r\n", "x" * 5000, "ab" * 3000 + " " + "é" * 999, "12345 " * 400, "word " * 3000,
     "a▁ \nb▁▁ c ▁", "a" + " " * 300000 + "b", "\n" * 300000 + " b" + "\t" * 20000 + "<|endoftext|>" + " " * 20000 + "c", " " * 1500000,
-]
+]
 
 
 def vocabulary(name):
@@ -39,6 +39,16 @@ def test_encoding_and_decoding_match_the_library(docs):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, codec = Tokenizer.from_str(definition), bpe.BpeCodec(definition)
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}B{c}" for c in characters[k : k + 64]) for k in range(0, len(characters), 64)]
+    wrong = [hex(64 * k) for k, text in enumerate(texts) if codec.encode(text) != np.array(library.encode(text, add_special_tokens=False).ids, "<i4").tobytes()]
+    assert not wrong
+
+
 def test_token_counts_match_the_library(docs):
     library = SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
     counted = docs.withColumn("n", token_counts.count_tokens(F.col("text"), token_counts.load_model(docs, vocabulary("piece_bpe_32k.model"))))
