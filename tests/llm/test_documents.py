@@ -132,7 +132,10 @@ def test_quality_and_language_of_documents_that_were_held_out(spark, data_root):
     labels = spark.read.parquet(f"{folder}/labels.parquet").collect()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()
     scored = queries.quality_scores(spark, folder)
-    assert held_out_accuracy(scored, "predicted", {row.doc_id: row.quality for row in labels}) > 0.8
+    quality = {row.doc_id: row.quality for row in labels}
+    # Most texts are good, so each label has its own bar: one answer for all texts fails.
+    for label in (0, 1):
+        assert held_out_accuracy(scored, "predicted", {k: v for k, v in quality.items() if v == label}) > 0.7, label
     assert held_out_accuracy(queries.document_languages(spark, folder), "lang_pred", {row.doc_id: row.lang for row in docs}) > 0.9
 
 
