@@ -342,6 +342,10 @@ def cluster_cell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins.cluster_cell_candidates(_pings(spark, data_dir), _cells(spark, data_dir))
 
 
+def supplier_overlap_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return origins.supplier_overlap_devices(_pings(spark, data_dir))
+
+
 # ---- inflow monitoring -----------------------------------------------------------------------
 def list_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow_ops.list_deliveries(_listing(spark, data_dir), _registry(spark, data_dir))
@@ -435,6 +439,10 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow_ops.late_deliveries(_listing(spark, data_dir), _registry(spark, data_dir))
 
 
+def vendor_delivery_hours(spark: SparkSession, data_dir: str, as_of: _dt.date = INFLOW.as_of) -> DataFrame:
+    return inflow_ops.vendor_delivery_hours(_listing(spark, data_dir), _registry(spark, data_dir), _run(as_of))
+
+
 def ledger_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow_plans.ledger_findings(_ledger_lines(spark, data_dir), _registry(spark, data_dir))
 

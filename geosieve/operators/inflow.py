@@ -211,3 +211,11 @@ def late_deliveries(listing: DataFrame, registry: DataFrame, cfg: InflowConfig =
         F.coalesce("late_objects", zero).alias("late_objects"),
         F.col("max_lag_days").cast("int").alias("max_lag_days"),
     )
+
+
+def vendor_delivery_hours(listing: DataFrame, registry: DataFrame, cfg: InflowConfig = INFLOW) -> DataFrame:
+    """Files and bytes of each vendor by the hour of the day at which they were uploaded, to see when feeds land."""
+    uploaded = attribute_deliveries(listing, registry, cfg, with_upload=True)
+    return uploaded.groupBy("vendor_id", F.hour("last_modified").alias("upload_hour")).agg(
+        F.count(F.lit(1)).alias("total_files"), F.coalesce(F.sum("size_bytes"), F.lit(0).cast("long")).alias("total_size")
+    )

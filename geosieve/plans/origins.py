@@ -44,3 +44,16 @@ def cluster_cell_candidates(pings: DataFrame, cells: DataFrame, min_devices: int
     return found.join(points, "geo").join(listed, "geo", "left").select(
         "geo", "points", "devices", "reports", F.coalesce("is_listed", F.lit(False)).alias("is_listed")
     )
+
+
+def supplier_overlap_devices(pings: DataFrame) -> DataFrame:
+    """Devices that two or more suppliers deliver on one day, a softer sign of resold data than equal minutes.
+
+    Reports are counted per supplier first, so that a busy device sends a few rows to the second step.
+    """
+    dated = normalize_pings(pings).where(F.col("datetime").isNotNull() & F.col("supply_id").isNotNull())
+    each = dated.groupBy("id", F.to_date("datetime").alias("day"), "supply_id").agg(F.count(F.lit(1)).alias("reports"))
+    days = each.groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("suppliers"), F.array_sort(F.collect_list("supply_id")).alias("supply_ids"), F.sum("reports").alias("reports")
+    )
+    return days.where("suppliers > 1")
