@@ -18,6 +18,8 @@ device-minute that sorts after every other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +53,20 @@ def minute_key(df: DataFrame) -> DataFrame:
     )
 
 
-def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Column) -> DataFrame:
+def box_km(cfg: FlagConfig = FLAGS) -> Column:
+    """The diagonal of a device-minute's bounding box."""
+    return haversine_km(F.col("min_lat"), F.col("min_lon"), F.col("max_lat"), F.col("max_lon"), cfg.earth_radius_km)
+
+
+def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Column, device: Sequence[str] = ("id",)) -> DataFrame:
     """One row per device-minute of weighted normalized reports.
 
     Columns: id, datetime, rows (reports, copies counted), the raw bounding box, the first
     report in ``MINUTE_ORDER`` (struct ``head``), the canonical position and cell taken from
     it, the ingest-time range, ``box_km`` and ``is_conflicted``. Aggregates in ``more`` are added.
+    The columns ``device`` tell devices apart.
     """
-    m = distinct_rows.groupBy("id", "datetime").agg(
+    m = distinct_rows.groupBy(*device, "datetime").agg(
         F.sum("copies").alias("rows"),
         F.min("latitude").alias("min_lat"),
         F.max("latitude").alias("max_lat"),
@@ -70,9 +78,9 @@ def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Col
         *more,
     )
     added = m.columns[len(m.columns) - len(more) :]
-    box = haversine_km(F.col("min_lat"), F.col("min_lon"), F.col("max_lat"), F.col("max_lon"), cfg.earth_radius_km)
+    box = box_km(cfg)
     return m.select(
-        "id",
+        *device,
         "datetime",
         "rows",
         "head",
@@ -106,7 +114,7 @@ def region_key(supply: Column, geo: Column, cfg: FlagConfig = FLAGS) -> Column:
     )
 
 
-def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
+def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS, device: Sequence[str] = ("id",)) -> DataFrame:
     """Minute-level rules over each device's summary rows.
 
     Adds, for the first report of each minute: the hop from the previous minute
@@ -115,12 +123,12 @@ def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
     ``min_diff``, ``minute_replay``, ``rows_before``), and the set of (supplier, region) pairs
     replayed in the device-week (``infected_regions``).
 
-    One hash exchange on ``id`` serves all windows, since each is partitioned by ``id`` plus
-    further keys.
+    The columns ``device`` tell devices apart. One hash exchange on them serves all windows, since
+    each is partitioned by them plus further keys; minutes dealt by some of them stay where they are.
     """
     dt = F.col("datetime")
-    by_device = Window.partitionBy("id").orderBy(dt.asc_nulls_last())
-    t = minutes.repartition("id")
+    by_device = Window.partitionBy(*device).orderBy(dt.asc_nulls_last())
+    t = minutes
 
     prev_lat = F.lag("main_latitude").over(by_device)
     prev_lon = F.lag("main_longitude").over(by_device)
@@ -147,7 +155,7 @@ def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
             "minute_max_dist": F.greatest(F.col("head_dist"), F.when(F.col("rows") > 1, F.lit(0.0))),
         }
     )
-    by_segment = Window.partitionBy("id", "travel_segment")
+    by_segment = Window.partitionBy(*device, "travel_segment")
     t = t.withColumns(
         {
             "total_seg_locs": F.sum("rows").over(by_segment),
@@ -171,7 +179,7 @@ def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
             "lon4": truncate_decimals(F.col("main_longitude"), cfg.replay_decimals),
         }
     )
-    by_group = Window.partitionBy("id", "weekday", "minute_mod15", "lat4", "lon4").orderBy(dt.asc_nulls_last())
+    by_group = Window.partitionBy(*device, "weekday", "minute_mod15", "lat4", "lon4").orderBy(dt.asc_nulls_last())
     t = t.withColumns(
         {
             "prev_replay_datetime": F.lag("datetime").over(by_group),
@@ -192,5 +200,5 @@ def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS) -> DataFrame:
     # the minute's first, so its supplier and region come from the head.
     t = t.withColumn("week_start", week_start(dt))
     replayed = F.when(F.col("minute_replay") == 1, region_key(F.col("head.supply_id"), F.col("head.geo"), cfg))
-    t = t.withColumn("infected_regions", F.collect_set(replayed).over(Window.partitionBy("id", "week_start")))
+    t = t.withColumn("infected_regions", F.collect_set(replayed).over(Window.partitionBy(*device, "week_start")))
     return t

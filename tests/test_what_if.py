@@ -1,8 +1,10 @@
 """What-if cleaning, origins of replays, crowded cells and request outcomes, against plain Python."""
 
 import datetime as dt
+import pathlib
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +12,7 @@ from geosieve import schemas
 from geosieve.operators.gate import normalize_pings
 from geosieve.plans import origins, requests, scenarios
 from geosieve.plans.flagging import FLAGGED_OUT, FlagPlan
+from geosieve.session import checkpoint_root
 from tests import plain_cleaning as plain
 
 CELLS = ["dr5regw4", "dr5regw4", "DR5REGW3"]
@@ -114,3 +117,12 @@ def test_empty_tables_give_empty_results(spark):
     for found in (scenarios.supplier_removal_effect(pings, cells), scenarios.clean_track_changes(pings, cells, dt.datetime(2024, 3, 12)),
                   origins.replay_sources(pings), origins.cluster_cell_candidates(pings, cells)):
         assert found.count() == 0 == normalize_pings(pings).count()
+
+
+def test_versions_are_cleaned_without_storing_them(case, spark):
+    _, pings, cells = case
+    root = pathlib.Path(urlparse(checkpoint_root(spark)).path)
+    files = lambda: {p for p in root.rglob("*") if p.is_file()}
+    before = files()
+    assert scenarios.supplier_removal_effect(pings, cells).count() == 4
+    assert files() == before
