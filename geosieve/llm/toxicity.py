@@ -43,13 +43,10 @@ BIAS_RATE = 0.5  # faster, so that ordinary words need not share the work of the
 PENALTY = 2e-5
 #: Distinct words a worker remembers with their scores.
 WORDS_KEPT = 500_000
-LONGEST_WORD = 40  # longer ones stand for their first and last characters
 
 
 def grams(word: str) -> list[int]:
-    """The buckets of the character n-grams of ``word``, with marks for its start and end."""
-    if len(word) > LONGEST_WORD:
-        word = word[: LONGEST_WORD // 2] + word[-LONGEST_WORD // 2 :]
+    """The buckets of the character n-grams of the whole ``word``, with marks for its start and end."""
     marked = f"<{word}>"
     return [zlib.crc32(marked[k : k + n].encode("utf-8", "replace")) % BUCKETS for n in GRAMS for k in range(max(1, len(marked) - n + 1))]
 

@@ -119,3 +119,11 @@ def test_toxic_words_are_known_by_their_parts(spark):
     assert min(scores[:2]) > 0.3 > max(scores[2:])
     nothing = toxicity.learn(docs.where("false"), "doc_id", "text", labels, "toxic")
     assert texts(spark, ODD).select(toxicity.score(F.col("text"), nothing).alias("score")).where("score = 0.5").count() == len(ODD)
+
+
+def test_toxicity_looks_at_all_parts_of_a_long_word():
+    weights = np.zeros(toxicity.BUCKETS)
+    weights[toxicity.grams("insult")] = 50
+    model = toxicity.ToxicityModel(weights, -1.0, {})
+    plain, hidden = "a" * 70, "a" * 30 + "insult" + "a" * 34  # made-up words
+    assert model.score(hidden, {}) > model.score(plain, {})
