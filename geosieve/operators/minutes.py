@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geosieve.functions.times import whole_minutes
-from geosieve.config import FLAGS, FlagConfig
+from geosieve.config import FLAGS, SCALE, FlagConfig
 from geosieve.functions import haversine_km, minute_of_day, truncate_decimals, week_start
 from geosieve.functions.time import iso_weekday
 
@@ -33,6 +33,9 @@ from geosieve.functions.time import iso_weekday
 MINUTE_ORDER = ("created_at", "latitude", "longitude", "supply_id", "ping_id", "geo", "country")
 INGEST_ORDER = ("created_at", "latitude", "longitude")
 
+#: The columns that tell device-minutes apart, once :func:`minute_key` has added the last two.
+MINUTE_KEY = ("id", "_minute", "_no_minute")
+
 # Key of the null-datetime minute in joins (equality on a null datetime would never match).
 def _null_minute() -> Column:
     return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
@@ -58,15 +61,17 @@ def box_km(cfg: FlagConfig = FLAGS) -> Column:
     return haversine_km(F.col("min_lat"), F.col("min_lon"), F.col("max_lat"), F.col("max_lon"), cfg.earth_radius_km)
 
 
-def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Column, device: Sequence[str] = ("id",)) -> DataFrame:
+def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Column, device: Sequence[str] = ("id",),
+                   minute: Sequence[str] = ()) -> DataFrame:
     """One row per device-minute of weighted normalized reports.
 
     Columns: id, datetime, rows (reports, copies counted), the raw bounding box, the first
     report in ``MINUTE_ORDER`` (struct ``head``), the canonical position and cell taken from
     it, the ingest-time range, ``box_km`` and ``is_conflicted``. Aggregates in ``more`` are added.
-    The columns ``device`` tell devices apart.
+    The columns ``device`` tell devices apart. Columns that ``minute`` derives from the datetime are
+    kept, so that reports dealt by them are summed up where they are.
     """
-    m = distinct_rows.groupBy(*device, "datetime").agg(
+    m = distinct_rows.groupBy(*device, *minute, "datetime").agg(
         F.sum("copies").alias("rows"),
         F.min("latitude").alias("min_lat"),
         F.max("latitude").alias("max_lat"),
@@ -81,6 +86,7 @@ def minute_summary(distinct_rows: DataFrame, cfg: FlagConfig = FLAGS, *more: Col
     box = box_km(cfg)
     return m.select(
         *device,
+        *minute,
         "datetime",
         "rows",
         "head",
@@ -114,6 +120,16 @@ def region_key(supply: Column, geo: Column, cfg: FlagConfig = FLAGS) -> Column:
     )
 
 
+def deal_by_device(minutes: DataFrame) -> DataFrame:
+    """``minutes`` with each device in one task, in enough tasks that their sorts stay small.
+
+    The number is given, so small neighbours aren't merged into tasks of the usual shuffle size: a
+    timeline sorts its rows several times, which takes many times the memory of what was shuffled.
+    """
+    tasks = SCALE.device_tasks * int(minutes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return minutes.repartition(tasks, "id")
+
+
 def device_timeline(minutes: DataFrame, cfg: FlagConfig = FLAGS, device: Sequence[str] = ("id",)) -> DataFrame:
     """Minute-level rules over each device's summary rows.
 

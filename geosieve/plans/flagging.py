@@ -27,7 +27,9 @@ from geosieve.operators.copies import collapse_copies, expand_copies, spread_cop
 from geosieve.operators.gate import normalize_pings, select_devices
 from geosieve.operators.minutes import (
     INGEST_ORDER,
+    MINUTE_KEY,
     MINUTE_ORDER,
+    deal_by_device,
     device_timeline,
     minute_key,
     minute_summary,
@@ -91,12 +93,12 @@ class FlagPlan:
     @cached_property
     def minutes(self) -> DataFrame:
         """Device-minute summary."""
-        return minute_summary(self.weighted, self.cfg)
+        return minute_summary(self.normalized.withColumn("copies", F.lit(1).cast("long")), self.cfg)
 
     @cached_property
     def timeline(self) -> DataFrame:
         """Device-minute summary with every minute-level rule applied."""
-        return device_timeline(self.minutes, self.cfg)
+        return device_timeline(deal_by_device(self.minutes), self.cfg)
 
     # ---- report level ---------------------------------------------------------------------
     @cached_property
@@ -124,10 +126,11 @@ class FlagPlan:
             "day_diff", "min_diff", "minute_replay", "week_start", "infected_regions", "first_created_at",
             "last_created_at",
         ]
-        rows = minute_key(self.weighted)
-        t = minute_key(self.timeline).select(*[c for c in cols if c != "datetime"])
-        t = t.withColumnRenamed("rows", "minute_rows")
-        d = rows.join(t, ["id", "_minute", "_no_minute"], "inner")
+        # Dealt by minute once: the summary is made, and its results come back, where the reports are.
+        rows = minute_key(self.weighted).repartition(*MINUTE_KEY)
+        t = device_timeline(deal_by_device(minute_summary(rows, self.cfg, minute=MINUTE_KEY[1:])), self.cfg)
+        t = t.select(*[c for c in cols if c != "datetime"]).withColumnRenamed("rows", "minute_rows")
+        d = rows.join(t, list(MINUTE_KEY), "inner")
         same_ingest = _same("created_at", "head.created_at") & _same("latitude", "head.latitude")
         same_ingest = same_ingest & _same("longitude", "head.longitude")
         is_head = same_ingest & _same("supply_id", "head.supply_id") & _same("ping_id", "head.ping_id")

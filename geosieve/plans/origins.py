@@ -9,7 +9,7 @@ from geosieve.config import FLAGS, GATE, FlagConfig, GateConfig
 from geosieve.operators.broadcast import broadcast_if_small
 from geosieve.operators.copies import collapse_copies
 from geosieve.operators.gate import normalize_pings
-from geosieve.operators.minutes import MINUTE_ORDER, device_timeline, minute_summary, nulls_last_struct
+from geosieve.operators.minutes import MINUTE_ORDER, deal_by_device, device_timeline, minute_summary, nulls_last_struct
 
 
 def replay_sources(pings: DataFrame, gate: GateConfig = GATE, cfg: FlagConfig = FLAGS) -> DataFrame:
@@ -20,7 +20,7 @@ def replay_sources(pings: DataFrame, gate: GateConfig = GATE, cfg: FlagConfig =
     """
     last = F.max(nulls_last_struct(MINUTE_ORDER)).getField("supply_id").alias("last_supply_id")
     reports = collapse_copies(normalize_pings(pings, gate))
-    timeline = device_timeline(minute_summary(reports, cfg, last), cfg)
+    timeline = device_timeline(deal_by_device(minute_summary(reports, cfg, last)), cfg)
     group = Window.partitionBy("id", "weekday", "minute_mod15", "lat4", "lon4").orderBy(F.col("datetime").asc_nulls_last())
     replays = timeline.withColumn("source_supply_id", F.lag("last_supply_id").over(group)).where("minute_replay = 1")
     per_device = replays.groupBy(F.col("head.supply_id").alias("supply_id"), "source_supply_id", "id").agg(F.count("*").alias("replays"))

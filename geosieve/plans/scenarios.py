@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geosieve.config import FLAGS, GATE, SCALE, FlagConfig, GateConfig
+from geosieve.config import FLAGS, GATE, FlagConfig, GateConfig
 from geosieve.operators.broadcast import broadcast_if_small
 from geosieve.operators.copies import collapse_copies
 from geosieve.operators.gate import normalize_pings
-from geosieve.operators.minutes import MINUTE_ORDER, box_km, device_timeline, minute_summary, nulls_last_struct
+from geosieve.operators.minutes import MINUTE_ORDER, box_km, deal_by_device, device_timeline, minute_summary, nulls_last_struct
 
 VERSIONED = ("id", "version")
 
@@ -49,9 +49,7 @@ def supplier_removal_effect(pings: DataFrame, cells: DataFrame, gate: GateConfig
     parts = normalize_pings(pings, gate).groupBy("id", "datetime", "supply_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min(nulls_last_struct(MINUTE_ORDER)).alias("head"), *[f(c).alias(name) for name, (f, c) in spans.items()]
     )
-    # A device's minutes grow by the number of its suppliers, so a task gets fewer of them.
-    tasks = SCALE.version_tasks * int(pings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = parts.repartition(tasks, "id")
+    parts = deal_by_device(parts)
     suppliers = F.collect_set("supply_id")
     parts = parts.withColumns({"present": suppliers.over(Window.partitionBy("id", "datetime")), "suppliers": suppliers.over(Window.partitionBy("id"))})
 
@@ -100,7 +98,7 @@ def clean_track_changes(pings: DataFrame, cells: DataFrame, since: dt.datetime,
     versions = collapse_copies(reports.join(changed, "id", "left_semi")).withColumn("version", F.explode(F.array(F.lit("added"), F.lit("withdrawn"))))
     versions = versions.where((F.col("version") == "added") | ~fresh)  # the point is in the new or in the old release
 
-    minutes = minute_summary(versions, cfg, device=VERSIONED)
+    minutes = deal_by_device(minute_summary(versions, cfg, device=VERSIONED))
     point = F.struct("version", "head.supply_id", "head.created_at", "main_latitude", "main_longitude")
     releases = clean_minutes(minutes, cells, cfg).groupBy("id", "datetime").agg(F.count("*").alias("releases"), F.max(point).alias("point"))
     return releases.where("releases = 1").select("id", "datetime", F.col("point.version").alias("change"), *[f"point.{name}" for name in ("supply_id", "created_at", "main_latitude", "main_longitude")])
