@@ -21,7 +21,7 @@ def assert_small_tasks(spark, frame):
     assert re.search(rf"hashpartitioning\(id#\d+, {tasks}\), REPARTITION_BY_NUM", plan_of(frame))
 
 
-@pytest.mark.parametrize("name", ["clean_pings", "country_daily_clean"])
+@pytest.mark.parametrize("name", ["clean_pings", "country_daily_clean", "device_clean_track_summary"])
 def test_histories_are_dealt_over_many_tasks(spark, data_root, monkeypatch, name):
     def stop(frame, *_):
         raise Planned(frame)
