@@ -1,11 +1,14 @@
 """Device histories are sorted in many small tasks, and ranks need few shuffles."""
 
 import re
+import tempfile
 
 import pytest
 
 from geosieve import jobs
 from geosieve.config import SCALE
+from geosieve.streaming import flags
+from tests.builders import cells_df, ping, pings_df
 
 
 class Planned(Exception):
@@ -32,3 +35,11 @@ def test_histories_are_dealt_over_many_tasks(spark, data_root, monkeypatch, name
     except Planned as planned:
         frame = planned.args[0]
     assert_small_tasks(spark, frame)
+
+
+def test_streamed_batches_are_dealt_over_many_tasks(spark, monkeypatch):
+    merged = []
+    monkeypatch.setattr(flags, "merge_buckets", lambda spark, base, updates, *_: merged.append(updates))
+    batch = pings_df(spark, [ping(1, "2024-03-04 10:00:00", 40.1234, -74.1234)])
+    flags.process_batch(spark, batch, 0, tempfile.mkdtemp(prefix="geosieve-test-"), cells_df(spark, []))
+    assert_small_tasks(spark, merged[0])
