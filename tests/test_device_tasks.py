@@ -24,7 +24,7 @@ def assert_small_tasks(spark, frame):
     assert re.search(rf"hashpartitioning\(id#\d+, {tasks}\), REPARTITION_BY_NUM", plan_of(frame))
 
 
-@pytest.mark.parametrize("name", ["clean_pings", "country_daily_clean", "device_clean_track_summary", "drop_flagged", "flag_pings", "flag_pings_hashed", "previous_clean_position", "write_clean_pings", "daily_flag_counts", "device_flag_summary"])
+@pytest.mark.parametrize("name", ["clean_pings", "country_daily_clean", "device_clean_track_summary", "drop_flagged", "flag_pings", "flag_pings_hashed", "previous_clean_position", "write_clean_pings", "daily_flag_counts", "device_flag_summary", "supplier_flag_scorecard"])
 def test_histories_are_dealt_over_many_tasks(spark, data_root, monkeypatch, name):
     def stop(frame, *_):
         raise Planned(frame)
