@@ -226,6 +226,26 @@ class FlagPlan:
         return expand_copies(self.clean_weighted, in_place=True).select(*CLEAN_OUT)
 
     # ---- ranks (diagnostic views) ---------------------------------------------------------
+    # Ranks (ties share, gaps follow) are copy-weighted running sums over the distinct reports
+    # of a device-minute, of which only the columns shown are kept.
+    def _ranked_in_minute(self, columns: Iterable[str], order: Iterable[str], name: str) -> DataFrame:
+        minute = Window.partitionBy(*MINUTE_KEY)
+        ordered = minute.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        peers = Window.partitionBy(*MINUTE_KEY, *order)
+        rows = minute_key(collapse_copies(self.normalized.select(*columns)))
+        return rows.withColumn(name, (F.sum("copies").over(ordered) - F.sum("copies").over(peers) + 1).cast("int"))
+
+    def replay_ranks(self) -> DataFrame:
+        """Per report: its recurrence group, and ``replay_order`` in it.
+
+        The rank in the minute follows the reports of the group's earlier minutes.
+        """
+        columns, group = ["ping_id", "id", "datetime", "created_at"], ["weekday", "minute_mod15", "lat4", "lon4"]
+        t = minute_key(self.timeline).select(*MINUTE_KEY, *group, "rows_before")
+        r = self._ranked_in_minute(columns, ["created_at"], "_rank").join(t, list(MINUTE_KEY))
+        order = (F.col("rows_before") + F.col("_rank")).cast("int").alias("replay_order")
+        return spread_copies(r.select(*columns, *group, order, "copies"), by=columns)
+
     def ranked(self) -> DataFrame:
         """Per report: ``ingest_order`` in its device-minute and ``replay_order`` in its group.
 

@@ -43,3 +43,7 @@ def test_streamed_batches_are_dealt_over_many_tasks(spark, monkeypatch):
     batch = pings_df(spark, [ping(1, "2024-03-04 10:00:00", 40.1234, -74.1234)])
     flags.process_batch(spark, batch, 0, tempfile.mkdtemp(prefix="geosieve-test-"), cells_df(spark, []))
     assert_small_tasks(spark, merged[0])
+
+
+def test_replay_groups_shuffles_reports_few_times(spark, data_root):
+    assert plan_of(jobs.replay_groups(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning") <= 6
