@@ -235,6 +235,12 @@ class FlagPlan:
         rows = minute_key(collapse_copies(self.normalized.select(*columns)))
         return rows.withColumn(name, (F.sum("copies").over(ordered) - F.sum("copies").over(peers) + 1).cast("int"))
 
+    def ingest_ranks(self) -> DataFrame:
+        """Per report: ``ingest_order`` in its device-minute, and whether it is late."""
+        columns = ["ping_id", "id", "datetime", "created_at", "latitude", "longitude"]
+        r = self._ranked_in_minute(columns, INGEST_ORDER, "ingest_order").select(*columns, "ingest_order", "copies")
+        return spread_copies(r.withColumn("is_late", F.when(F.col("ingest_order") > 1, 1).otherwise(0)), by=columns[:4])
+
     def replay_ranks(self) -> DataFrame:
         """Per report: its recurrence group, and ``replay_order`` in it.
 
@@ -245,28 +251,3 @@ class FlagPlan:
         r = self._ranked_in_minute(columns, ["created_at"], "_rank").join(t, list(MINUTE_KEY))
         order = (F.col("rows_before") + F.col("_rank")).cast("int").alias("replay_order")
         return spread_copies(r.select(*columns, *group, order, "copies"), by=columns)
-
-    def ranked(self) -> DataFrame:
-        """Per report: ``ingest_order`` in its device-minute and ``replay_order`` in its group.
-
-        Both are ranks (ties share, gaps follow) computed from copy-weighted running sums over
-        the distinct reports of a device-minute, plus the reports of earlier minutes of the
-        recurrence group for ``replay_order``.
-        """
-        w = self.weighted
-        minute = Window.partitionBy("id", "datetime")
-
-        def rank_in_minute(order_cols) -> Column:
-            ordered = minute.orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
-            peers = Window.partitionBy("id", "datetime", *order_cols)
-            return F.sum("copies").over(ordered) - F.sum("copies").over(peers) + 1
-
-        w = w.withColumns(
-            {"ingest_order": rank_in_minute(INGEST_ORDER), "_created_rank": rank_in_minute(("created_at",))}
-        )
-        t = minute_key(self.timeline).select("id", "_minute", "_no_minute", "rows_before")
-        r = minute_key(w).join(t, ["id", "_minute", "_no_minute"]).drop("_minute", "_no_minute")
-        r = r.withColumn("replay_order", (F.col("rows_before") + F.col("_created_rank")).cast("int"))
-        r = r.withColumn("ingest_order", F.col("ingest_order").cast("int"))
-        r = r.withColumn("is_late", F.when(F.col("ingest_order") > 1, 1).otherwise(0))
-        return expand_copies(r.drop("rows_before", "_created_rank"))

@@ -47,3 +47,7 @@ def test_streamed_batches_are_dealt_over_many_tasks(spark, monkeypatch):
 
 def test_replay_groups_shuffles_reports_few_times(spark, data_root):
     assert plan_of(jobs.replay_groups(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning") <= 6
+
+
+def test_flag_late_shuffles_reports_few_times(spark, data_root):
+    assert plan_of(jobs.flag_late(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning") <= 3
