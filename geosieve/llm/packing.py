@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ from geosieve.session import checkpoint_root
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space so long that the split pattern could run out of stack on it.
 LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000  # of each Python process; more would take memory for words that hardly recur
 LONGEST_WORD_KEPT = 64
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
@@ -91,9 +92,10 @@ class ByteBpe:
             if found is None:
                 if not word or word[-1].isspace():  # the next space doesn't follow a visible character
                     return self.whole(text)
-                found = self.whole(" " + word)
                 if len(word) <= LONGEST_WORD_KEPT:
-                    self.words[word] = found
+                    found = self.words[word] = array("I", self.library.encode_ordinary(" " + word)).tobytes()
+                else:
+                    found = self.whole(" " + word)
             out.append(found)
         return b"".join(out)
 
@@ -117,14 +119,23 @@ def token_pieces(text: Column, vocabulary: Broadcast, capacity: int, end_id: int
 
     def cut(texts: pa.Array) -> pa.Array:
         codec, end = _codec(vocabulary.value), np.array([end_id], "<u4").tobytes()
-        rows = []
-        for text in texts.to_pylist():
-            ids = codec.encode(text) + end
-            length = len(ids) // 4
+        # The ids of a batch are gathered in one buffer, which the returned pieces share: as Python
+        # objects they would take several times the memory of the texts.
+        ids, rows, pieces, starts, ends = bytearray(), [0], [], [], [0]
+        for text in texts:
+            begin = len(ids) // 4
+            ids += codec.encode(text.as_py())
+            ids += end
+            length = len(ids) // 4 - begin
             cuts = [0, *range(length % capacity or capacity, length + 1, capacity)] if length > capacity else [0, length]
-            rows.append([{"piece": k, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-        kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
-        return pa.array(rows, pa.list_(kind))
+            pieces += range(len(cuts) - 1)
+            starts += cuts[:-1]
+            ends += [begin + b for b in cuts[1:]]
+            rows.append(len(pieces))
+        bounds = np.asarray(ends, np.int64)
+        binary = pa.Array.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
+        columns = [pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(np.diff(bounds)), binary]
+        return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"]))
 
     return F.arrow_udf(cut, PIECES)(text)
 

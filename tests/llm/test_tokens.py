@@ -1,6 +1,7 @@
 """Tokens agree with the vocabularies' own libraries, on whole texts of every odd kind."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -96,3 +97,14 @@ def test_packing_places_every_token_once_and_without_gaps(docs):
 def test_an_empty_table_packs_to_an_empty_one(spark):
     pieces = spark.createDataFrame([], "doc_id long, piece int, start long, length long")
     assert packing.pack(pieces, 256).count() == 0
+
+
+def test_rare_words_take_little_memory():
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = packing.ByteBpe(file.read())
+    tracemalloc.start()
+    for k in range(0, 500000, 1000):
+        codec.encode(" ".join(f"w{n}" for n in range(k, k + 1000)))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 45 * 2**20
