@@ -118,19 +118,19 @@ class FlagPlan:
         Each distinct report becomes one or two parts: the minute's first report (weight 1)
         and the rest of its copies, which repeat the first in the same minute.
         """
-        cols = [
-            "id", "datetime", "_minute", "_no_minute", "rows", "head", "main_latitude", "main_longitude",
-            "main_geo", "box_km", "is_conflicted", "head_dist", "head_min_dif", "head_kpm", "travel_flag",
-            "travel_segment", "total_seg_locs", "seg_min", "seg_max", "min_range", "max_speed", "max_dist",
-            "is_teleporting", "weekday", "minute_mod15", "lat4", "lon4", "prev_replay_datetime", "rows_before",
-            "day_diff", "min_diff", "minute_replay", "week_start", "infected_regions", "first_created_at",
-            "last_created_at",
-        ]
-        # Dealt by minute once: the summary is made, and its results come back, where the reports are.
+        # Dealt by minute once: the summary is made, and joined, where the reports are. Only what the
+        # timeline reads goes on to the devices' tasks, and only what it adds comes back.
         rows = minute_key(self.weighted).repartition(*MINUTE_KEY)
-        t = device_timeline(deal_by_device(minute_summary(rows, self.cfg, minute=MINUTE_KEY[1:])), self.cfg)
-        t = t.select(*[c for c in cols if c != "datetime"]).withColumnRenamed("rows", "minute_rows")
-        d = rows.join(t, list(MINUTE_KEY), "inner")
+        # (Every minute has rows. Asking for them keeps the reports' columns alike in all uses, so that
+        # they are dealt once for all.)
+        minutes = minute_summary(rows, self.cfg, minute=MINUTE_KEY[1:]).where("rows > 0")
+        read = minutes.select(
+            *MINUTE_KEY, "datetime", "rows", "main_latitude", "main_longitude", F.struct("head.supply_id", "head.geo").alias("head")
+        )
+        t = device_timeline(deal_by_device(read), self.cfg)
+        t = t.select(*MINUTE_KEY, *[c for c in t.columns if c not in read.columns])
+        minutes = minutes.drop("datetime").withColumnRenamed("rows", "minute_rows").join(t, list(MINUTE_KEY))
+        d = rows.join(minutes, list(MINUTE_KEY))
         same_ingest = _same("created_at", "head.created_at") & _same("latitude", "head.latitude")
         same_ingest = same_ingest & _same("longitude", "head.longitude")
         is_head = same_ingest & _same("supply_id", "head.supply_id") & _same("ping_id", "head.ping_id")
@@ -176,8 +176,13 @@ class FlagPlan:
     def flagged_weighted(self) -> DataFrame:
         return self.detail_weighted.select(*FLAGGED_OUT, "copies", "geo")
 
-    def flagged(self) -> DataFrame:
-        """One row per gated report: 7 identity columns and the 7 flags."""
+    def flagged(self, in_place: bool = False) -> DataFrame:
+        """One row per gated report: 7 identity columns and the 7 flags.
+
+        With ``in_place`` copies are expanded where they are, for tables that are dealt anew when stored.
+        """
+        if in_place:
+            return expand_copies(self.detail_weighted.select(*FLAGGED_OUT, "copies"), in_place=True)
         return self.detail.select(*FLAGGED_OUT)
 
     @cached_property

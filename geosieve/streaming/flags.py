@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosieve import schemas
-from geosieve.plans.refresh import affected_devices
-from geosieve.plans.flagging import FLAGGED_OUT, FlagPlan
-from geosieve.sources.bucketed import merge_buckets, read_buckets
+from geosieve.plans.refresh import affected_devices, flag_affected
+from geosieve.plans.flagging import FLAGGED_OUT
+from geosieve.sources.bucketed import KEY_HASH, merge_buckets, read_buckets
 from geosieve.sources.versioned import committed_versions, latest_version, write_parquet_version
 from geosieve.streaming.sources import file_stream
 
 DEVICE_BUCKETS = 64
 
 
-def _bucket(id_col) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(DEVICE_BUCKETS))
+def _bucket(id_hash) -> F.Column:
+    return F.pmod(id_hash, F.lit(DEVICE_BUCKETS))
 
 
 def _stored_reports(spark: SparkSession, raw_base: str) -> list[str]:
@@ -45,21 +45,20 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
     raw_batch = f"{store}/raw/batch={batch_id:012d}"
     if not committed_versions(spark, raw_batch):
         rows = schemas.conform(batch, schemas.PINGS, schemas.PINGS_OPTIONAL)
-        write_parquet_version(rows.withColumn("_bucket", _bucket(F.lower("idfa"))), raw_batch, ["_bucket"])
+        write_parquet_version(rows.withColumn("_bucket", _bucket(F.xxhash64(F.lower("idfa")))), raw_batch, ["_bucket"])
     stored = _stored_reports(spark, f"{store}/raw")
     new = spark.read.parquet(latest_version(spark, raw_batch))
-    touched = affected_devices(new).withColumn("_bucket", _bucket(F.col("id")))
+    touched = affected_devices(new)
     # The touched buckets are at most DEVICE_BUCKETS numbers; filtering on them prunes the
     # stored reports to the partitions that can hold a touched device.
-    buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+    buckets = [r["_bucket"] for r in touched.select(_bucket(F.col(KEY_HASH)).alias("_bucket")).distinct().collect()]
     if not buckets:
         return
     history = None
     for path in stored:
         part = spark.read.option("basePath", path).parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket")
         history = part if history is None else history.unionByName(part)
-    plan = FlagPlan(history, cells, devices=touched.select(F.col("id").alias("id_input")))
-    merge_buckets(spark, f"{store}/flagged", plan.flagged(), "id", touched.select("id"))
+    merge_buckets(spark, f"{store}/flagged", flag_affected(history, cells, touched), "id", touched)
 
 
 def start(spark: SparkSession, pings_path: str, cells: DataFrame, store: str, checkpoint: str,

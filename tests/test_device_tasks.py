@@ -7,6 +7,7 @@ import pytest
 
 from geosieve import jobs
 from geosieve.config import SCALE
+from geosieve.plans import refresh
 from geosieve.streaming import flags
 from tests.builders import cells_df, ping, pings_df
 
@@ -45,6 +46,18 @@ def test_streamed_batches_are_dealt_over_many_tasks(spark, monkeypatch):
     assert_small_tasks(spark, merged[0])
 
 
+def test_refresh_deals_flagged_reports_only_when_it_stores_them(spark, monkeypatch):
+    merged = []
+    monkeypatch.setattr(refresh, "merge_buckets", lambda spark, base, updates, *_: merged.append(updates) or updates)
+    pings = pings_df(spark, [ping(1, "2024-03-04 10:00:00", 40.1234, -74.1234)] * 3)
+    for new in (None, pings):
+        refresh.refresh_device_flags(spark, "unused", pings, new, cells_df(spark, []))
+        plan = plan_of(merged[-1])
+        assert not re.search(r"hashpartitioning\([^)]*_piece", plan)  # copies are expanded where they are
+        assert ("LeftSemi" in plan) == (new is not None)  # a first build selects no devices
+        assert merged[-1].count() == 3
+
+
 def test_replay_groups_shuffles_reports_few_times(spark, data_root):
     assert plan_of(jobs.replay_groups(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning") <= 6
 

@@ -3,10 +3,12 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from geosieve import jobs, schemas
 from geosieve.plans.flagging import FlagPlan
 from geosieve.plans.refresh import refresh_device_flags
-from geosieve.sources.bucketed import bucket_folders, merge_buckets, read_buckets
+from geosieve.sources.bucketed import KEY_HASH, bucket_folders, merge_buckets, read_buckets
 from tests.builders import DEVICE, cells_df, ping, pings_df
 from tests.frames import spark_rows
 
@@ -40,6 +42,16 @@ def test_merge_drops_replaced_keys_without_new_rows(spark):
     assert merge_buckets(spark, base, rows.where("false"), "id", keys()).count() == 0
 
 
+def test_merge_by_key_hashes_and_of_whole_tables(spark):
+    base = tempfile.mkdtemp(prefix="geosieve-test-")
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "id string, n int")
+    assert merge_buckets(spark, base, rows, "id", None, buckets=2).count() == 4
+    hashes = spark.createDataFrame([("a",), ("b",)], "id string").select(F.xxhash64("id").alias(KEY_HASH))
+    left = merge_buckets(spark, base, rows.where("id = 'b'"), "id", hashes)
+    assert sorted(map(tuple, left.collect())) == [("b", 2), ("c", 3)]
+    assert merge_buckets(spark, base, rows.where("id = 'a'"), "id", None).count() == 2
+
+
 def test_refresh_job_equals_flagging_everything(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert spark_rows(jobs.refresh_device_flags(spark, d)) == spark_rows(jobs._plan(spark, d).flagged())
