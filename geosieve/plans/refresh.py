Find the devices to refresh once in refresh_device_flags

Symptom: A refresh scanned the new reports four times only to learn which devices they belong to.
Evidence: Over 2,000,000 reports (0.10 GB) the job read 15,084,879 rows in a plan with 34 exchanges; the two size checks, the choice of buckets and the joins each derived the devices again.
Fix: The hashes of the affected devices are stored beside the flagged table first, and every later step reads them from there.
Effect: at 1 GB of input CPU 1686 -> 1736 s, shuffle 7.89 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.26 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7558 -> 7371 s, shuffle 57.47 -> 57.44 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 21.08 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1730 -> 2025 s, shuffle 7.34 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.11 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geosieve.operators.gate import normalize_pings
 from geosieve.plans.flagging import FLAGGED_OUT, FlagPlan
 from geosieve.sources.bucketed import KEY_HASH, broadcast_hashes, merge_buckets
+from geosieve.sources.versioned import write_parquet_version
 
 
 def affected_devices(new_pings: DataFrame) -> DataFrame:
@@ -24,6 +25,12 @@ def affected_devices(new_pings: DataFrame) -> DataFrame:
     return normalize_pings(new_pings).select(F.xxhash64("id").alias(KEY_HASH)).distinct()
 
 
+def store_affected(spark: SparkSession, stored_base: str, new_pings: DataFrame) -> DataFrame:
+    """The :func:`affected_devices`, stored beside the flagged table: a refresh asks for them several times."""
+    affected = affected_devices(new_pings)
+    return spark.read.schema(affected.schema).parquet(write_parquet_version(affected, f"{stored_base}/affected"))
+
+
 def flag_affected(pings: DataFrame, cells: DataFrame, affected: DataFrame) -> DataFrame:
     """The flagged reports of the ``affected`` devices, from all of their reports in ``pings``."""
     affected = broadcast_hashes(affected)
@@ -39,6 +46,6 @@ def refresh_device_flags(spark: SparkSession, stored_base: str, all_pings: DataF
     files; all changes become visible at once. Rerunning with the same inputs gives the same
     table. Without ``new_pings`` the table is built from all reports. Returns the stored table.
     """
-    affected = None if new_pings is None else affected_devices(new_pings)
+    affected = None if new_pings is None else store_affected(spark, stored_base, new_pings)
     flagged = FlagPlan(all_pings, cells).flagged(in_place=True) if affected is None else flag_affected(all_pings, cells, affected)
     return merge_buckets(spark, stored_base, flagged, "id", affected).select(*FLAGGED_OUT)

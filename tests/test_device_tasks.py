@@ -50,8 +50,9 @@ def test_refresh_deals_flagged_reports_only_when_it_stores_them(spark, monkeypat
     merged = []
     monkeypatch.setattr(refresh, "merge_buckets", lambda spark, base, updates, *_: merged.append(updates) or updates)
     pings = pings_df(spark, [ping(1, "2024-03-04 10:00:00", 40.1234, -74.1234)] * 3)
+    base = tempfile.mkdtemp(prefix="geosieve-test-")
     for new in (None, pings):
-        refresh.refresh_device_flags(spark, "unused", pings, new, cells_df(spark, []))
+        refresh.refresh_device_flags(spark, base, pings, new, cells_df(spark, []))
         plan = plan_of(merged[-1])
         assert not re.search(r"hashpartitioning\([^)]*_piece", plan)  # copies are expanded where they are
         assert ("LeftSemi" in plan) == (new is not None)  # a first build selects no devices

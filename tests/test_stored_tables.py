@@ -30,6 +30,27 @@ def test_refresh_rewrites_only_buckets_with_new_reports(spark):
     assert spark_rows(read_buckets(spark, base, schemas.FLAGGED)) == spark_rows(table)
 
 
+def test_refresh_reads_new_reports_once(spark):
+    base, cells = tempfile.mkdtemp(prefix="geosieve-test-"), cells_df(spark, [])
+    old = pings_df(spark, [ping(k, f"2024-03-04 10:{k:02}:00", 40.1234, -74.1234, device=f"made-up-device-{k % 3}") for k in range(9)])
+    # Made up for the test: a repeated report, one without a device and one that fails the gate.
+    new = [ping(20, "2024-03-11 10:00:00", 40.1234, -74.1234)] * 2 + [ping(21, "2024-03-11 10:01:00", 40.1234, -74.1234, device=None), ping(22, "2024-03-11 10:02:00", 1.5, 2.5)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    arrived = spark.createDataFrame(pings_df(spark, new).rdd.map(counted), schemas.PINGS)
+    refresh_device_flags(spark, base, old, None, cells)
+    every = old.unionByName(pings_df(spark, new))
+    table = refresh_device_flags(spark, base, every, arrived, cells)
+    assert read.value == len(new)
+    assert spark_rows(table) == spark_rows(FlagPlan(every, cells).flagged())
+    nothing = refresh_device_flags(spark, base, every, arrived.where("false"), cells)
+    assert spark_rows(nothing) == spark_rows(table)
+
+
 def test_merge_drops_replaced_keys_without_new_rows(spark):
     base = tempfile.mkdtemp(prefix="geosieve-test-")
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "id string, n int")
