@@ -69,13 +69,16 @@ def supplier_removal_effect(pings: DataFrame, cells: DataFrame, gate: GateConfig
         F.explode(F.when(F.col("without").isNull(), absent).otherwise(F.array("without"))).alias("version"),
     )
     full = F.col("version").isNull()
+    # Only the full track keeps the device's suppliers: they would widen every row that is sorted.
+    versions = versions.withColumn("suppliers", F.when(full, F.col("suppliers")))
     minutes = clean_minutes(versions, cells, cfg).groupBy("id", "datetime").agg(
-        F.first("suppliers").alias("suppliers"),
+        F.first("suppliers", ignorenulls=True).alias("suppliers"),
         F.max(full).alias("now"),
         F.max(F.when(full, F.col("head.supply_id"))).alias("supply_id"),
         F.collect_set("version").alias("still"),  # suppliers without whom it is clean
     )
-    each = minutes.select("now", "still", F.col("supply_id").alias("source"), F.explode("suppliers").alias("supply_id"))
+    # A minute that isn't clean now can only be gained, by the removal of those in "still".
+    each = minutes.select("now", "still", F.col("supply_id").alias("source"), F.explode(F.coalesce("suppliers", "still")).alias("supply_id"))
     kept = F.array_contains("still", F.col("supply_id"))
     effect = each.groupBy("supply_id").agg(
         F.count_if(F.col("now") & F.col("source").eqNullSafe(F.col("supply_id"))).alias("clean_minutes"),

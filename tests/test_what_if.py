@@ -67,6 +67,14 @@ def test_supplier_removal(case):
     assert any(gained for *_, gained in want) and (40, 0, 0, 0) in want
 
 
+def test_only_full_tracks_carry_the_list_of_suppliers(case, monkeypatch):
+    sorted_rows, clean_minutes = [], scenarios.clean_minutes
+    monkeypatch.setattr(scenarios, "clean_minutes", lambda minutes, *rest: sorted_rows.append(minutes) or clean_minutes(minutes, *rest))
+    scenarios.supplier_removal_effect(*case[1:])
+    listed = {(row.full, row.listed) for row in sorted_rows[0].selectExpr("version is null as full", "suppliers is not null as listed").distinct().collect()}
+    assert listed == {(True, True), (False, False)}
+
+
 def test_changes_since_a_release(case):
     rows, pings, cells = case
     since = dt.datetime(2024, 3, 12)
