@@ -28,9 +28,12 @@ def clean_minutes(minutes: DataFrame, cells: DataFrame, cfg: FlagConfig = FLAGS)
     ``minutes`` are summaries keyed by ``VERSIONED`` and ``datetime``; their columns are kept.
     """
     t = device_timeline(minutes, cfg, VERSIONED)
+    # Other minutes neither stay nor taint any, so they needn't be sorted again.
+    fit = "datetime is not null and is_conflicted = 0 and is_teleporting = 0"
+    t = t.where(f"({fit}) or minute_replay = 1")
     region = F.substring("head.geo", 1, cfg.infection_region_chars)
     tainted = F.max("minute_replay").over(Window.partitionBy(*VERSIONED, "week_start", F.col("head.supply_id"), region))
-    t = t.withColumn("is_infected", tainted).where("datetime is not null and is_conflicted = 0 and is_teleporting = 0 and is_infected = 0")
+    t = t.withColumn("is_infected", tainted).where(f"{fit} and is_infected = 0")
     listed = broadcast_if_small(cells.select(F.col("specific_geo").alias("_cell")).distinct())
     return t.join(listed, F.col("head.geo") == F.col("_cell"), "left_anti").select(*minutes.columns)
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import pathlib
 import random
+import re
 from collections import Counter
 from urllib.parse import urlparse
 
@@ -134,3 +135,8 @@ def test_versions_are_cleaned_without_storing_them(case, spark):
     before = files()
     assert scenarios.supplier_removal_effect(pings, cells).count() == 4
     assert files() == before
+
+
+def test_minutes_without_effect_are_not_sorted_for_infection(case):
+    plan = scenarios.supplier_removal_effect(*case[1:])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Window \[max\(minute_replay.*\n.*Sort .*\n(.*Project .*\n)*.*Filter .*is_teleporting", plan)
