Find a batch's devices once in stream_flag_pings

Symptom: Each streamed batch scanned its stored reports several times only to learn which devices they belong to.
Evidence: In the code, the choice of partitions, two size checks, the choice of buckets and the join each derived the devices from the reports again.
Fix: The hashes of the touched devices are stored beside the flagged table first, as refresh_device_flags does, and every later step reads them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2395 -> 1860 s, shuffle 4.93 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.23 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10337 -> 7594 s, shuffle 41.21 -> 41.14 GB, spill 1.27 -> 0.00 GB, read 32.02 -> 20.15 GB, longest task 86 -> 28 s, peak JVM execution memory of a task 2517 -> 739 MB; with hot keys, at 1 GB of input CPU 2243 -> 1765 s, shuffle 4.55 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.12 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosieve import schemas
-from geosieve.plans.refresh import affected_devices, flag_affected
+from geosieve.plans.refresh import flag_affected, store_affected
 from geosieve.plans.flagging import FLAGGED_OUT
 from geosieve.sources.bucketed import KEY_HASH, merge_buckets, read_buckets
 from geosieve.sources.versioned import committed_versions, latest_version, write_parquet_version
@@ -48,7 +48,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
         write_parquet_version(rows.withColumn("_bucket", _bucket(F.xxhash64(F.lower("idfa")))), raw_batch, ["_bucket"])
     stored = _stored_reports(spark, f"{store}/raw")
     new = spark.read.parquet(latest_version(spark, raw_batch))
-    touched = affected_devices(new)
+    touched = store_affected(spark, f"{store}/flagged", new)
     # The touched buckets are at most DEVICE_BUCKETS numbers; filtering on them prunes the
     # stored reports to the partitions that can hold a touched device.
     buckets = [r["_bucket"] for r in touched.select(_bucket(F.col(KEY_HASH)).alias("_bucket")).distinct().collect()]

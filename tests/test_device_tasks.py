@@ -46,6 +46,17 @@ def test_streamed_batches_are_dealt_over_many_tasks(spark, monkeypatch):
     assert_small_tasks(spark, merged[0])
 
 
+def test_streamed_batches_find_their_devices_once(spark, monkeypatch):
+    replaced = []
+    monkeypatch.setattr(flags, "merge_buckets", lambda spark, base, updates, key, devices: replaced.append(devices))
+    store, cells = tempfile.mkdtemp(prefix="geosieve-test-"), cells_df(spark, [])
+    good, rejected = ping(1, "2024-03-04 10:00:00", 40.1234, -74.1234), ping(2, "2024-03-04 10:00:00", 1.5, 2.5, device=None)
+    for number, rows in enumerate(([good, good, rejected], [rejected])):
+        flags.process_batch(spark, pings_df(spark, rows), number, store, cells)
+    assert [devices.count() for devices in replaced] == [1]  # a batch without a gated report changes nothing
+    assert "Aggregate" not in plan_of(replaced[0])  # they are read, not derived from the reports again
+
+
 def test_refresh_deals_flagged_reports_only_when_it_stores_them(spark, monkeypatch):
     merged = []
     monkeypatch.setattr(refresh, "merge_buckets", lambda spark, base, updates, *_: merged.append(updates) or updates)
